@@ -371,3 +371,18 @@ def store_append_new_keys(spark: SparkSession, batch: DataFrame, path: str) -> D
     loaded, skipped = keyed.append_new_keys(batch, path)
     return spark.createDataFrame([(loaded, skipped)], "loaded bigint, skipped bigint")
 
+
+
+# End to end ------------------------------------------------------------------------
+
+def curate_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from psephos.plans.pipeline import curate_all_layers as run
+    return run(spark, source_dir, store.new_warehouse(spark, "flow"))
+
+
+def check_tables_populated(spark: SparkSession, source_dir: str) -> DataFrame:
+    from psephos.plans.pipeline import check_tables_populated as check
+    from psephos.plans.pipeline import curate_all_layers as run
+    warehouse = store.new_warehouse(spark, "flow")
+    run(spark, source_dir, warehouse)
+    return check(spark, warehouse)

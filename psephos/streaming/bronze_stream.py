@@ -16,11 +16,16 @@ from psephos.sources.bronze import bronze_results
 
 def start_bronze_stream(spark: SparkSession, landing_dir: str, raw_schema: StructType,
                         table_path: str, checkpoint_path: str, files_per_batch: int = 1,
-                        available_now: bool = True):
-    """Start the stream from ``landing_dir`` into the bronze table at ``table_path``."""
+                        available_now: bool = True, max_file_age: str = "36500d"):
+    """Start the stream from ``landing_dir`` into the bronze table at ``table_path``.
+
+    Files are taken oldest first; ``max_file_age`` is wide because late
+    re-sent files can land long after the first ones.
+    """
     raw = (spark.readStream.schema(raw_schema)
            .option("maxFilesPerTrigger", files_per_batch)
            .option("latestFirst", "false")
+           .option("maxFileAge", max_file_age)
            .parquet(landing_dir))
     writer = (bronze_results(raw).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint_path)
