@@ -234,7 +234,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUM
     rows = df.na.drop(subset=list(columns)).select(*[F.col(c).cast("double") for c in columns])
     aggs = [F.count(F.lit(1)).alias("_n")]
     aggs += [F.stddev_samp(c).alias(f"_sd_{i}") for i, c in enumerate(columns)]
-    aggs += [F.corr(a, b).alias(f"_r_{i}_{j}") for i, a in enumerate(columns)
+    # corr divides by zero (an error under ANSI) for a constant column, so r is
+    # the covariance over the product of deviations through try_divide.
+    aggs += [F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
+             .alias(f"_r_{i}_{j}") for i, a in enumerate(columns)
              for j, b in enumerate(columns) if i < j]
     one = rows.agg(*aggs)
     cells = []
@@ -250,9 +253,12 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUM
 def linear_trend(pairs: DataFrame, x: str = "literacy_rate", y: str = "avg_turnout") -> DataFrame:
     """Pearson r and least-squares line ``y = intercept + slope * x``."""
     rows = pairs.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    agg = rows.agg(F.count(F.lit(1)).alias("n"), F.corr(x, y).alias("_r"),
-                   F.regr_slope(y, x).alias("_slope"), F.regr_intercept(y, x).alias("_icpt"),
+    agg = rows.agg(F.count(F.lit(1)).alias("n"),
+                   F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("_r"),
+                   F.try_divide(F.covar_pop(x, y), F.var_pop(x)).alias("_slope"),
+                   F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
                    F.var_pop(x).alias("_vx"), F.var_pop(y).alias("_vy"))
+    agg = agg.withColumn("_icpt", F.col("_my") - F.col("_slope") * F.col("_mx"))
     fit = (F.col("n") >= 2) & (F.col("_vx") > 0)
     return agg.select("n", F.when(fit & (F.col("_vy") > 0), F.col("_r")).alias("r"),
                       F.when(fit, F.col("_slope")).alias("slope"),
