@@ -1,79 +1,137 @@
-"""The layer graph over one folder of raw tables, built lazily and shared.
+"""The layer graph over one folder of raw tables, materialized once per application.
 
-``Layers`` turns raw tables into bronze, silver and gold DataFrames on first
-use and keeps each one, so a job that needs silver results and gold features
-plans the curation once. Nothing here runs a Spark action.
+``Layers`` turns raw tables into bronze, silver and gold tables. Each layer
+is written on first use as a Parquet table under the cluster's shared
+checkpoint folder and read back from there, so every job of the application
+that needs silver results or gold features reads the stored table instead of
+re-running curation (and re-parsing stored pages). A written layer also cuts
+the lineage: a lost executor recomputes from the stored layer, not from raw.
+
+The layers are a snapshot of the raw folder taken when first used in an
+application; a new application (or :meth:`Layers.fresh`) builds them again.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+import hashlib
+import os
+import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from psephos.operators import curate, features
-from psephos.sources import bronze, html, raw
+from psephos.sources import bronze, html, raw, store
 
+_SHARED: dict[tuple[str, str], "Layers"] = {}
+_LOCK = threading.Lock()
 
-class Layers:
-    """Bronze, silver and gold views over the raw tables in ``source_dir``."""
+# Layer tables partitioned by election year (filters on year prune files).
+_BY_YEAR = {("silver", "results"), ("gold", "features"), ("gold", "features_all")}
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+
+class Layers:
+    """Bronze, silver and gold tables over the raw tables in ``source_dir``."""
+
+    def __new__(cls, spark: SparkSession, source_dir: str):
+        key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+        with _LOCK:
+            if key not in _SHARED:
+                obj = super().__new__(cls)
+                obj._init(spark, source_dir)
+                _SHARED[key] = obj
+            return _SHARED[key]
+
+    @classmethod
+    def fresh(cls, spark: SparkSession, source_dir: str) -> "Layers":
+        """Forget this application's stored layers of ``source_dir`` and start again."""
+        key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+        with _LOCK:
+            _SHARED.pop(key, None)
+        return cls(spark, source_dir)
+
+    def _init(self, spark: SparkSession, source_dir: str) -> None:
         self.spark = spark
         self.source_dir = source_dir
+        tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+        self.root = store.new_warehouse(spark, f"layers-{tag}")
+        self._tables: dict[tuple[str, str], DataFrame] = {}
+        self._lock = threading.RLock()
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        pass
 
     def raw(self, name: str) -> DataFrame:
         return raw.read_raw(self.spark, self.source_dir, name)
 
+    def _stored(self, layer: str, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+        key = (layer, table)
+        with self._lock:
+            if key not in self._tables:
+                df = build()
+                path = store.table_path(self.root, layer, table)
+                parts = ["year"] if key in _BY_YEAR else None
+                store.replace_table(df, path, parts)
+                self._tables[key] = store.stored(self.spark, path, df.columns, df.schema)
+            return self._tables[key]
+
     # bronze
-    @cached_property
+    @property
     def bronze_results(self) -> DataFrame:
-        return bronze.bronze_results(self.raw("poll_results"))
+        return self._stored("bronze", "results",
+                            lambda: bronze.bronze_results(self.raw("poll_results")))
 
-    @cached_property
+    @property
     def bronze_census(self) -> DataFrame:
-        return bronze.bronze_census(self.raw("census_rows"))
+        return self._stored("bronze", "census",
+                            lambda: bronze.bronze_census(self.raw("census_rows")))
 
-    @cached_property
+    @property
     def crawl_links(self) -> DataFrame:
-        return html.html_links(self.raw("result_pages"))
+        return self._stored("bronze", "crawl_links",
+                            lambda: html.html_links(self.raw("result_pages")))
 
-    @cached_property
+    @property
     def crawl_records(self) -> DataFrame:
-        return html.html_table_records(self.raw("result_pages"))
+        return self._stored("bronze", "crawl_records",
+                            lambda: html.html_table_records(self.raw("result_pages")))
 
-    @cached_property
+    @property
     def crawl(self) -> DataFrame:
         return html.assemble_crawl(self.crawl_links, self.crawl_records)
 
-    @cached_property
+    @property
     def bronze_affidavits(self) -> DataFrame:
-        return bronze.bronze_affidavits(self.raw("affidavit_rows"), self.crawl)
+        return self._stored("bronze", "affidavits",
+                            lambda: bronze.bronze_affidavits(self.raw("affidavit_rows"),
+                                                             self.crawl))
 
     # silver
-    @cached_property
+    @property
     def silver_results(self) -> DataFrame:
-        return curate.silver_results(self.bronze_results)
+        return self._stored("silver", "results",
+                            lambda: curate.silver_results(self.bronze_results))
 
-    @cached_property
+    @property
     def silver_census(self) -> DataFrame:
-        return curate.silver_census(self.bronze_census)
+        return self._stored("silver", "census", lambda: curate.silver_census(self.bronze_census))
 
-    @cached_property
+    @property
     def silver_affidavits(self) -> DataFrame:
-        return curate.silver_affidavits(self.bronze_affidavits)
+        return self._stored("silver", "affidavits",
+                            lambda: curate.silver_affidavits(self.bronze_affidavits))
 
     # gold
-    @cached_property
+    @property
     def gold_features(self) -> DataFrame:
-        return features.gold_features(self.silver_affidavits, self.silver_results,
-                                      self.silver_census)
+        return self._stored("gold", "features", lambda: features.gold_features(
+            self.silver_affidavits, self.silver_results, self.silver_census))
 
-    @cached_property
+    @property
     def gold_features_all(self) -> DataFrame:
-        return features.gold_features_all(self.silver_results, self.silver_affidavits,
-                                          self.silver_census)
+        return self._stored("gold", "features_all", lambda: features.gold_features_all(
+            self.silver_results, self.silver_affidavits, self.silver_census))
 
-    @cached_property
+    @property
     def affidavit_outcomes(self) -> DataFrame:
         return features.affidavit_outcomes(self.silver_affidavits, self.silver_results)
