@@ -77,7 +77,7 @@ def _finite_trunc(x: Column) -> Column:
 
 
 def money_amount_legacy(c: Column | str) -> Column:
-    """Rupee text to an integer by the original loader's rule (kept for comparison).
+    """Rupee text to an integer by the legacy rule (kept to compare old loads).
 
     Remove commas and ASCII spaces; if the lower-cased text contains ``cr``,
     delete ``crore``, ``cr``, ``rs`` and ``.`` and read a number times 10^7;

@@ -8,7 +8,7 @@ because committed keys are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from psephos.operators.curate import CANDIDACY_KEY, dedup_keep_first
@@ -31,13 +31,14 @@ def new_key_rows(batch: DataFrame, existing: DataFrame | None) -> DataFrame:
 
 
 def append_new_keys(batch: DataFrame, path: str) -> tuple[int, int]:
-    """Append the batch's new-key lines to the table at ``path``; return (loaded, skipped)."""
+    """Append the batch's new-key lines to the table at ``path``; return (loaded, skipped).
+
+    Counts come from the table before and after the append (one writer per
+    table is assumed), so nothing is held on the session between jobs.
+    """
     spark = batch.sparkSession
     existing = read_table(spark, path)
-    seen = Observation("batch")
-    written = Observation("appended")
-    counted = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
-    rows = new_key_rows(counted, existing).observe(written, F.count(F.lit(1)).alias("rows"))
-    rows.write.mode("append").parquet(path)
-    loaded = int(written.get["rows"])
-    return loaded, int(seen.get["rows"]) - loaded
+    before = 0 if existing is None else existing.count()
+    new_key_rows(batch, existing).write.mode("append").parquet(path)
+    loaded = spark.read.parquet(path).count() - before
+    return loaded, batch.count() - loaded
