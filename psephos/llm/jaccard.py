@@ -27,8 +27,8 @@ from psephos.llm.components import components
 from psephos.llm.tables import stored
 from psephos.llm.words import Words, mix, sliced
 
-BLOCK_BYTES = 16 << 20  # text of the documents whose shingles are packed together
-BUCKET_BYTES = 96 << 20  # text for each bucket of shingles
+BLOCK_BYTES = 8 << 20  # text of the documents whose shingles are packed together
+BUCKET_BYTES = 32 << 20  # text for each bucket of shingles
 FAMILY_BLOCK = 256  # documents of a family that are compared with as many others at a time
 _U = np.uint64
 _ODD = mix(np.arange(1, 17, dtype=_U)) | _U(1)
