@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from psephos.llm import jaccard, mixing, packing, quality
 from psephos.llm.queries import ACCEPTED, size_class
-from psephos.llm.tables import documents, stored
+from psephos.llm.tables import documents, semi_join, stored
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -
             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("one"))
             .select(F.col("one.row_key").alias("_key")).distinct())
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(stored(kept), "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    return semi_join(keyed, stored(kept), "_key").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from psephos.llm.components import components
-from psephos.llm.tables import stored
+from psephos.llm.tables import semi_join, stored
 from psephos.llm.words import Words, mix, sliced
 
 BLOCK_BYTES = 8 << 20  # text of the documents whose shingles are packed together
@@ -273,12 +273,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     blocks = (family.groupBy("family").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
               .withColumn("blocks", F.ceil(F.col("members") / FAMILY_BLOCK)))
     block = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
-    placed = (family.join(blocks, "family").withColumn("block", block)
+    placed = stored(family.join(blocks, "family").withColumn("block", block)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                       "block", "set_key", "copies", F.col("one").alias("row_key")))
     # repeated rows of one document would bring a set twice
-    texts = stored(rows.select("row_key", "text").join(placed.select("row_key"), "row_key", "left_semi")
+    texts = stored(semi_join(rows.select("row_key", "text"), placed.select("row_key"), "row_key")
                    .dropDuplicates(["row_key"]))
     compared = stored(
         placed.join(texts, "row_key")

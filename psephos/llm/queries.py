@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from psephos.llm import jaccard, mixing, packing, quality, suffix_tree
+from psephos.llm import jaccard, licences, mixing, packing, quality, search, suffix_tree
 from psephos.llm.tables import documents
 
 ACCEPTED = 0.7  # quality from which a document is kept
@@ -50,3 +50,15 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in sequences of 2048 words."""
     return packing.pack(documents(spark, source_dir))
+
+
+def licence_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known licences that documents consist of or hold as a line."""
+    return licences.scan(documents(spark, source_dir), licences.known_licences(spark))
+
+
+def similar_by_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each fiftieth document's text best, itself among them."""
+    docs = documents(spark, source_dir)
+    queries = docs.where(F.col("doc_id") % 50 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.top_k(docs, queries)

@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from psephos.sources.store import shared_dir
 
@@ -21,6 +22,22 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def semi_join(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Rows of ``df`` whose ``on`` (long, not null) is in ``keys``.
+
+    A bitmap of hashed keys goes first, so that hardly any other rows are
+    shuffled. It has 2**26 bits (8 MB) whatever the number of keys; when that is
+    too few it lets more rows pass to the join, which decides.
+    """
+    place = F.pmod(F.xxhash64(on), F.lit(1 << 26))
+    bitmap = stored(keys.groupBy(F.shiftright(place, 15).alias("_part"))
+                    .agg(F.bitmap_construct_agg(place.bitwiseAND(32767)).alias("_bits")))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(place.bitwiseAND(32767), 3).cast("int") + 1, F.lit(1))), 16, 10)
+    bit = F.floor(byte.cast("int") / F.pow(F.lit(2), place.bitwiseAND(7))) % 2
+    return (df.join(F.broadcast(bitmap), F.shiftright(place, 15) == F.col("_part"))
+            .where(bit == 1).select(*df.columns).join(keys, on, "left_semi"))
+
+
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ``documents`` table (doc_id, text, lang, source, n_chars) of a folder."""
     return spark.read.parquet(os.path.join(source_dir, "documents.parquet"))
