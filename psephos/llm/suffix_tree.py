@@ -242,9 +242,9 @@ def score(docs: DataFrame, train: DataFrame, depth: int = 2) -> DataFrame:
                 place, symbol = vocabulary.look_up(keys)
                 gram, text = _stream(w, symbol, depth)
                 uniques, back = np.unique(gram, return_inverse=True)
-                moves = np.bincount(text, tree.logp(uniques)[back] / np.log(10), docs)
+                moves = np.bincount(text, tree.logp(uniques)[back] / np.log(10), docs).astype(float)
                 common = place >= 0
-                base = np.bincount(of[common], held[place[common]], docs)
+                base = np.bincount(of[common], held[place[common]], docs).astype(float)
                 # a word has its count's share of its symbol; rare words' counts are joined later
                 share = base - np.bincount(of, mass[symbol], docs)
                 offsets = np.append(0, np.cumsum(np.bincount(of[~common], minlength=docs)))
