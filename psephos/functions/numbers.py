@@ -52,18 +52,18 @@ def money_amount(c: Column | str) -> Column:
     Lower-case, cut at the first ``~``, remove commas and white space, drop a
     leading ``rs`` or ``rs.``; what is left must be a decimal number with an
     optional unit (crore or cr = 10^7, lakh or lac = 10^5), optional ``s`` and
-    ``+``. The product is exact (decimal) and truncated. ``'1.5 Crore'`` gives
+    ``+``. The product is exact and truncated; one beyond 64 bits is null. ``'1.5 Crore'`` gives
     15,000,000 and ``'Rs 1,23,45,678 ~ 1 Crore+'`` gives 12,345,678.
     """
     t = F.lower(_col(c))
     t = F.regexp_extract(t, r"^([^~]*)", 1)
     t = F.regexp_replace(t, r"(?U)[,\s]", "")
-    number = F.regexp_extract(t, _MONEY, 1).try_cast("decimal(38,8)")
+    number = F.regexp_extract(t, _MONEY, 1)
     unit = F.regexp_extract(t, _MONEY, 2)
-    factor = (F.when(unit.isin("crore", "cr"), F.lit(10_000_000))
-              .when(unit.isin("lakh", "lac"), F.lit(100_000))
-              .otherwise(F.lit(1)))
-    amount = (number * factor.cast("decimal(10,0)")).try_cast("bigint")
+    places = F.when(unit.isin("crore", "cr"), 7).when(unit.isin("lakh", "lac"), 5).otherwise(0)
+    # moving the decimal point in the text is exact, however long the number is
+    fraction = F.rpad(F.regexp_extract(number, r"\.(\d*)", 1), places, F.lit("0"))
+    amount = F.concat(F.lit("0"), F.regexp_extract(number, r"^(\d*)", 1), fraction).try_cast("bigint")
     return F.when(t.rlike(_MONEY), amount)
 
 

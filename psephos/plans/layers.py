@@ -7,14 +7,13 @@ that needs silver results or gold features reads the stored table instead of
 re-running curation (and re-parsing stored pages). A written layer also cuts
 the lineage: a lost executor recomputes from the stored layer, not from raw.
 
-The layers are a snapshot of the raw folder taken when first used in an
-application; a new application (or :meth:`Layers.fresh`) builds them again.
+Layers belong to one state of the raw folder: once files arrive or change there,
+the next job builds them again from all files.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 import threading
 from collections.abc import Callable
 
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from psephos.operators import curate, features
 from psephos.sources import bronze, html, raw, store
 
-_SHARED: dict[tuple[str, str], "Layers"] = {}
+_SHARED: dict[tuple, "Layers"] = {}
 _LOCK = threading.Lock()
 
 # Layer tables partitioned by election year (filters on year prune files).
@@ -34,7 +33,7 @@ class Layers:
     """Bronze, silver and gold tables over the raw tables in ``source_dir``."""
 
     def __new__(cls, spark: SparkSession, source_dir: str):
-        key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+        key = (spark.sparkContext.applicationId, source_dir, raw.table_state(spark, source_dir))
         with _LOCK:
             if key not in _SHARED:
                 obj = super().__new__(cls)
@@ -42,18 +41,10 @@ class Layers:
                 _SHARED[key] = obj
             return _SHARED[key]
 
-    @classmethod
-    def fresh(cls, spark: SparkSession, source_dir: str) -> "Layers":
-        """Forget this application's stored layers of ``source_dir`` and start again."""
-        key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
-        with _LOCK:
-            _SHARED.pop(key, None)
-        return cls(spark, source_dir)
-
     def _init(self, spark: SparkSession, source_dir: str) -> None:
         self.spark = spark
         self.source_dir = source_dir
-        tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+        tag = hashlib.sha1(source_dir.encode()).hexdigest()[:10]
         self.root = store.new_warehouse(spark, f"layers-{tag}")
         self._tables: dict[tuple[str, str], DataFrame] = {}
         self._lock = threading.RLock()

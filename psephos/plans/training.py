@@ -65,17 +65,13 @@ def train_model(spark: SparkSession, source_dir: str, num_trees: int = 100,
 
 
 def trained_model(spark: SparkSession, source_dir: str) -> TrainedModel:
-    """The model trained on ``source_dir`` in this application, training it on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+    """The model trained on the present layers of ``source_dir``, training it on first use."""
+    key = (spark.sparkContext.applicationId, Layers(spark, source_dir).root)
     if key not in _TRAINED:
         _TRAINED[key] = train_model(spark, source_dir)
     return _TRAINED[key]
 
 
-def _train_part(spark: SparkSession, source_dir: str) -> DataFrame:
-    return training_split(spark, source_dir).where(F.col("split") == "train").drop("split")
-
-
 # Jobs ----------------------------------------------------------------------------
 
 def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,25 +79,25 @@ def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def impute_median(spark: SparkSession, source_dir: str) -> DataFrame:
-    return m.impute_median(_train_part(spark, source_dir))
+    return m.impute_median(training_rows(spark, source_dir))
 
 
 def standard_scale(spark: SparkSession, source_dir: str) -> DataFrame:
-    train = _train_part(spark, source_dir)
-    medians = {r["feature"]: r["median"] for r in m.impute_median(train).collect()
+    rows = training_rows(spark, source_dir)
+    medians = {r["feature"]: r["median"] for r in m.impute_median(rows).collect()
                if not r["dropped"]}
-    return m.standard_scale(train, medians)
+    return m.standard_scale(rows, medians)
 
 
 def one_hot_encode(spark: SparkSession, source_dir: str) -> DataFrame:
-    prep = m.fit_preprocessing(_train_part(spark, source_dir))
+    prep = m.fit_preprocessing(training_rows(spark, source_dir))
     return spark.createDataFrame(
         [(s["slot"], s["name"], s["source_column"], s["category"]) for s in prep.layout()],
         "slot int, name string, source_column string, category string")
 
 
 def balanced_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    return m.balanced_weights(_train_part(spark, source_dir))
+    return m.balanced_weights(training_rows(spark, source_dir))
 
 
 def train_win_model(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,15 +21,18 @@ def raw_path(source_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw table; Catalyst prunes columns and pushes filters into the scan.
-
-    A scan is split by files and row groups. When a table arrives as fewer
-    splits than the cluster has cores (one large file, one row group), its rows
-    are spread round-robin so the per-row parsing and cleaning run in parallel;
-    a table already read as many splits is left as it is, with no shuffle.
-    """
-    df = spark.read.parquet(raw_path(source_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        df = df.repartition(cores)
-    return df
+    """Read one raw table; Catalyst prunes columns and pushes filters into the scan."""
+    return spark.read.parquet(raw_path(source_dir, name))
+
+
+def table_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Size, number of files and time of change of each raw table; differs once files arrive or change."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    state = []
+    for name in RAW_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(raw_path(source_dir, name))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            held = fs.getContentSummary(path)
+            state.append((name, held.getLength(), held.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(state)

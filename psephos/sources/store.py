@@ -42,9 +42,9 @@ def table_path(root: str, layer: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a stored table, or None when it does not exist yet."""
+    """Read a stored table with the columns of all its files, or None when it does not exist yet."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.option("mergeSchema", True).parquet(path)
     except AnalysisException:
         return None
 
