@@ -242,7 +242,7 @@ def party_wealth_profile(affidavits: DataFrame, min_rows: int = 30) -> DataFrame
                     F.count_if(F.col("is_crorepati")).alias("_crore"),
                     F.count_if(F.col("has_criminal_case")).alias("_cases"))
                .where(F.col("affidavits") >= min_rows))
-    medians = (exact_quantiles(affidavits.where(F.col("party").isNotNull()), ["party"],
+    medians = (exact_quantiles(affidavits.join(parties, "party", "left_semi"), ["party"],
                                "total_assets", [0.5])
                .select("party", F.col("value").alias("median_assets")))
     return (parties.join(medians, "party", "left")

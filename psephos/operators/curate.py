@@ -19,6 +19,7 @@ from psephos.functions.text import (bucket_education, canonical_party, canonical
                                     clean_place_name, clean_result_name, clean_scraped_name,
                                     normalize_constituency, parse_true_false, parse_yes_no)
 from psephos.functions.vocab import CROREPATI_ASSETS
+from psephos.sources.bronze import CENSUS_COUNT_COLUMNS
 
 CANDIDACY_KEY = ("year", "state_name", "constituency_name", "candidate_name")
 CONTEST_KEY = ("year", "state_name", "constituency_name")
@@ -33,6 +34,10 @@ SILVER_CENSUS_COLUMNS = (
     "state_name", "district_name", "total_population", "male_population", "female_population",
     "literacy_rate", "sex_ratio", "sc_percentage", "st_percentage", "worker_participation")
 
+BRONZE_CENSUS = {
+    **dict.fromkeys(("state_code", "district_code", "state_name", "district_name"), "string"),
+    **dict.fromkeys(CENSUS_COUNT_COLUMNS, "bigint")}
+
 SILVER_AFFIDAVIT_COLUMNS = (
     "year", "state_name", "constituency_name", "candidate_name", "party", "criminal_cases",
     "serious_criminal_cases", "has_criminal_case", "has_serious_case", "education",
@@ -58,24 +63,47 @@ def clean_results(bronze: DataFrame) -> DataFrame:
     })
 
 
-def silver_results(bronze: DataFrame) -> DataFrame:
-    """Curated results: one row per candidacy, the earliest landed line winning."""
-    cleaned = clean_results(bronze)
-    kept = dedup_keep_first(cleaned, CANDIDACY_KEY,
+def kept_results(bronze: DataFrame) -> DataFrame:
+    """The earliest landed line of each candidacy, cleaned, with all bronze columns."""
+    return dedup_keep_first(clean_results(bronze), CANDIDACY_KEY,
                             [F.col("landed_at").asc_nulls_last(),
                              F.col("source_file").asc_nulls_last(),
                              F.col("line_no").asc_nulls_last()])
-    return kept.select(*SILVER_RESULT_COLUMNS)
 
 
-def silver_census(bronze: DataFrame) -> DataFrame:
-    """Curated census districts with five derived ratios; repeated lines stay."""
+def silver_results(bronze: DataFrame) -> DataFrame:
+    """Curated results: one row per candidacy, the earliest landed line winning."""
+    return kept_results(bronze).select(*SILVER_RESULT_COLUMNS)
+
+
+def conform_census(table: DataFrame) -> DataFrame:
+    """Give a census table that lacks columns the shape of bronze, with codes in the code columns.
+
+    Absent columns are null. A name column whose values are all digits holds
+    codes: they move to the code column, if the table has none.
+    """
+    for part in ("state", "district"):
+        name, code = f"{part}_name", f"{part}_code"
+        if name in table.columns and code not in table.columns:
+            coded = table.agg(F.bool_and(F.col(name).rlike("^[0-9]+$"))).first()[0]
+            if coded:
+                table = table.withColumnRenamed(name, code)
+    return table.select("*", *[F.lit(None).cast(kind).alias(c) for c, kind in BRONZE_CENSUS.items()
+                               if c not in table.columns])
+
+
+def silver_census(bronze: DataFrame, codes: bool = False) -> DataFrame:
+    """Curated census districts with five derived ratios; repeated lines stay.
+
+    ``codes`` puts the state and district codes first.
+    """
     df = (bronze
           .withColumn("state_name", canonical_state(clean_place_name("state_name")))
           .withColumn("district_name", clean_place_name("district_name"))
           .where(F.col("total_population") > 0))
     pop = F.col("total_population")
     return df.select(
+        *(("state_code", "district_code") if codes else ()),
         "state_name", "district_name", "total_population", "male_population",
         "female_population",
         percent(F.col("total_literate"), pop).alias("literacy_rate"),

@@ -1,10 +1,9 @@
 """Descriptive statistics: exact and approximate quantiles, profiles, histograms, densities, correlation.
 
-Exact quantiles never gather a whole column or group into one task. A
-one-pass sketch (``percentile_approx``) brackets each wanted rank; only the
-values inside the bracket - a few per ten thousand - are counted by distinct
-value and ranked. The bracket is verified, and a group whose bracket missed
-falls back to ranking its distinct values in full, so the answer is always exact.
+Exact quantiles take two passes. A sketch (``percentile_approx``) brackets each
+wanted rank; the second pass ranks only the values inside the bracket - a few
+per ten thousand - and counts those below it. Groups whose bracket missed a rank
+are done again with a wider one, so the answer is always exact.
 """
 
 from __future__ import annotations
@@ -12,82 +11,74 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from psephos.functions.numbers import round_even
+from psephos.sources.store import materialized
 
 SILVER_NUMERIC = ("year", "constituency_no", "votes", "vote_share", "position", "electors",
                   "turnout_percentage", "valid_votes", "n_cand", "margin", "margin_percentage")
 
 
-def _band_values(base: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct values inside each bracket with counts, plus the count below each bracket."""
-    j = base.join(brackets, keys, "inner")
-    v, lo, hi = F.col("_v"), F.col("lo"), F.col("hi")
-    below = j.groupBy(*keys, "qi").agg(F.count_if(v < lo).alias("below"))
-    band = (j.where((v >= lo) & (v <= hi)).groupBy(*keys, "qi", "_v")
-            .agg(F.count(F.lit(1)).alias("c")))
-    return band.join(below, [*keys, "qi"], "inner")
-
-
-def _kth(band: DataFrame, keys: list[str]) -> DataFrame:
-    """Values of ranks k1 and k2 from counted band values (``below`` values lie under the band)."""
-    w = (Window.partitionBy(*keys, "qi").orderBy("_v")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = band.withColumn("cum", F.col("below") + F.sum("c").over(w))
-    return (cum.groupBy(*keys, "qi")
-            .agg(F.min(F.when(F.col("cum") >= F.col("k1"), F.col("_v"))).alias("v1"),
-                 F.min(F.when(F.col("cum") >= F.col("k2"), F.col("_v"))).alias("v2"),
-                 F.first("below").alias("below"), F.max("cum").alias("upto")))
+def _brackets(rows: DataFrame, keys: list[str], probs: Sequence[float], slack: float, accuracy: int) -> DataFrame:
+    """For each group and quantile the ranks k1 and k2 it lies between, and values lo and hi around them."""
+    ends = [min(max(q + side, 0.0), 1.0) for q in probs for side in (-slack, slack)]
+    sketch = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                     F.percentile_approx("_v", ends, accuracy).alias("_ends"))
+    low, high = F.lit(float("-inf")), F.lit(float("inf"))
+    spans = F.array(*[F.struct(F.lit(float(q)).alias("q"),
+                               (low if q <= slack else F.col("_ends")[2 * i]).alias("lo"),
+                               (high if q + slack >= 1 else F.col("_ends")[2 * i + 1]).alias("hi"))
+                      for i, q in enumerate(probs)])
+    place = F.col("q") * (F.col("_n") - 1)
+    return sketch.select(*keys, "_n", F.inline(spans)).select(
+        *keys, "q", "lo", "hi", (F.floor(place) + 1).alias("k1"), (F.ceil(place) + 1).alias("k2"),
+        (place - F.floor(place)).alias("frac"))
+
+
+def _at_ranks(rows: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
+    """The values v1 and v2 of ranks k1 and k2, and whether the bracket held both (``hit``)."""
+    # all values below the bracket are counted in one row, whose value is null
+    counts = (rows.join(brackets.select(*keys, "q", "lo", "hi"), keys).where("_v <= hi")
+              .groupBy(*keys, "q", F.when(F.col("_v") >= F.col("lo"), F.col("_v")).alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_c")))
+    upto = F.sum("_c").over(Window.partitionBy(*keys, "q").orderBy(F.col("_v").asc_nulls_first())
+                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counts.withColumn("_upto", upto).join(brackets.drop("lo", "hi"), [*keys, "q"])
+    below = F.coalesce(F.max(F.when(F.col("_v").isNull(), F.col("_c"))), F.lit(0))
+    return ranked.groupBy(*keys, "q", "frac").agg(
+        F.min(F.when(F.col("_upto") >= F.col("k1"), F.col("_v"))).alias("v1"),
+        F.min(F.when(F.col("_upto") >= F.col("k2"), F.col("_v"))).alias("v2"),
+        ((below < F.first("k1")) & (F.max("_upto") >= F.first("k2"))).alias("hit"))
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str,
                     probs: Sequence[float], accuracy: int = 10000) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolated at ``q * (count - 1)``.
 
-    Returns ``group_cols, q, value`` for every group with a non-null value
-    (numpy's ``linear`` rule: the median of an even count is the mean of the
-    two middle values).
+    Returns ``group_cols, q, value`` for every group without null keys that has
+    a non-null value (numpy's ``linear`` rule: the median of an even count is
+    the mean of the two middle values).
     """
     keys = list(group_cols) if group_cols else ["_all"]
     src = df if group_cols else df.withColumn("_all", F.lit(0))
-    base = (src.where(F.col(value).isNotNull())
-            .select(*keys, F.col(value).cast("double").alias("_v")))
-    eps = 3.0 / accuracy
-    lows = [max(q - eps, 0.0) for q in probs]
-    highs = [min(q + eps, 1.0) for q in probs]
-    sketch = (base.groupBy(*keys)
-              .agg(F.count(F.lit(1)).alias("_n"),
-                   F.percentile_approx("_v", lows + highs, accuracy).alias("_b")))
-    per_q = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q"),
-                               F.col("_b")[i].alias("lo"),
-                               F.col("_b")[len(probs) + i].alias("hi"))
-                      for i, q in enumerate(probs)])
-    pos = F.col("q") * (F.col("_n") - 1)
-    brackets = (sketch.select(*keys, "_n", F.inline(per_q))
-                .withColumn("k1", F.floor(pos) + 1).withColumn("k2", F.ceil(pos) + 1)
-                .withColumn("frac", pos - F.floor(pos)))
-    b_cols = [*keys, "qi", "q", "lo", "hi", "k1", "k2", "frac"]
-    first = _kth(_band_values(base, brackets.select(*b_cols), keys)
-                 .join(brackets.select(*keys, "qi", "k1", "k2"), [*keys, "qi"]), keys)
-    checked = brackets.join(first, [*keys, "qi"], "left")
-    ok = (F.col("below") < F.col("k1")) & (F.col("upto") >= F.col("k2"))
-    good = checked.where(ok)
-    # Groups whose sketch bracket missed a rank: rank all of their distinct values.
-    missed = (checked.where(~F.coalesce(ok, F.lit(False)))
-              .select(*keys, "qi", "q", "k1", "k2", "frac")
-              .withColumn("lo", F.lit(float("-inf"))).withColumn("hi", F.lit(float("inf"))))
-    second = _kth(_band_values(base, missed.select(*b_cols), keys)
-                  .join(missed.select(*keys, "qi", "k1", "k2"), [*keys, "qi"]), keys)
-    redo = missed.join(second, [*keys, "qi"], "inner")
-    cols = [*keys, "q", "frac", "v1", "v2"]
-    both = good.select(*cols).unionByName(redo.select(*cols))
-    d = F.col("v2") - F.col("v1")
-    interp = F.when(F.col("frac") >= 0.5, F.col("v2") - d * (F.lit(1.0) - F.col("frac"))) \
-        .otherwise(F.col("v1") + d * F.col("frac"))
-    out = both.select(*keys, "q", interp.alias("value"))
-    return out if group_cols else out.drop("_all")
+    rows = base = (src.where(F.col(value).isNotNull())
+                   .select(*keys, F.col(value).cast("double").alias("_v")))
+    slack, found = 3.0 / accuracy, None
+    while True:
+        brackets = materialized(_brackets(rows, keys, probs, slack, accuracy), "brackets")
+        ranked = materialized(_at_ranks(rows, brackets, keys), "quantiles")
+        missed = ranked.where(~F.col("hit")).select(*keys).distinct()
+        done = slack >= 1 or missed.isEmpty()
+        good = ranked if done else ranked.join(missed, keys, "left_anti")
+        found = good if found is None else found.unionByName(good)
+        if done:
+            break
+        rows, slack = base.join(missed, keys, "left_semi"), slack * 10
+    v1, v2, frac = F.col("v1"), F.col("v2"), F.col("frac")
+    between = F.when(frac >= 0.5, v2 - (v2 - v1) * (F.lit(1.0) - frac)).otherwise(v1 + (v2 - v1) * frac)
+    return found.select(*group_cols, "q", between.alias("value"))
 
 
 def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -161,41 +152,59 @@ def vote_share_groups(results: DataFrame) -> DataFrame:
         grp.alias("grp"), F.col("vote_share").cast("double").alias("v"))
 
 
+def _edge(bin_no):
+    return F.col("lo") + bin_no * F.col("w")
+
+
+def _bin_range(values: DataFrame, bins: int) -> DataFrame:
+    """One row (lo, hi, w): range and bin width of column ``v``; no row without values."""
+    single = F.col("lo0") == F.col("hi0")
+    return (values.agg(F.min("v").alias("lo0"), F.max("v").alias("hi0")).where("lo0 is not null")
+            .select(F.when(single, F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
+                    F.when(single, F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"))
+            .withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins))))
+
+
+def _binned(values: DataFrame, bounds: DataFrame, bins: int) -> DataFrame:
+    """Add ``bin``, from 0, so that lo + bin * w <= v < lo + (bin + 1) * w; the last bin also holds hi."""
+    near = F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")).cast("int"), F.lit(bins - 1))
+    return (values.crossJoin(bounds).withColumn("bin", near)  # bounds are one row
+            .withColumn("bin", F.when(F.col("v") < _edge(F.col("bin")), F.col("bin") - 1)
+                        .when((F.col("v") >= _edge(F.col("bin") + 1)) & (F.col("bin") < bins - 1), F.col("bin") + 1)
+                        .otherwise(F.col("bin"))))
+
+
+def _bin_bounds(bins: int) -> list[Column]:
+    return [_edge(F.col("bin")).alias("bin_lo"),
+            F.when(F.col("bin") == bins - 1, F.col("hi")).otherwise(_edge(F.col("bin") + 1)).alias("bin_hi")]
+
+
 def histogram(results: DataFrame, bins: int = 40) -> DataFrame:
     """Shared equal-width bins over all vote shares; counts and per-group densities.
 
     Values are first counted per distinct value, so the binning work is
     bounded by distinct vote shares rather than rows.
     """
-    g = vote_share_groups(results)
-    vals = g.groupBy("grp", "v").agg(F.count(F.lit(1)).alias("c"))
-    rng = vals.agg(F.min("v").alias("lo0"), F.max("v").alias("hi0"))
-    rng = rng.select(
-        F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-        F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"))
-    rng = rng.withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    one = F.lit(0).alias("_one")
-    rng1 = rng.select("*", one)
-
-    def edge(b):
-        return F.col("lo") + b * F.col("w")
-
-    b0 = F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")).cast("int"), F.lit(bins - 1))
-    binned = vals.select("*", one).join(rng1, "_one").withColumn("bin", b0)
-    binned = binned.withColumn(
-        "bin", F.when(F.col("v") < edge(F.col("bin")), F.col("bin") - 1)
-        .when((F.col("v") >= edge(F.col("bin") + 1)) & (F.col("bin") < bins - 1), F.col("bin") + 1)
-        .otherwise(F.col("bin")))
-    counts = binned.groupBy("grp", "bin").agg(F.sum("c").alias("count"))
-    groups = vals.groupBy("grp").agg(F.sum("c").alias("n"))
-    grid = (groups.select("*", one).join(rng1, "_one")
+    vals = vote_share_groups(results).groupBy("grp", "v").agg(F.count(F.lit(1)).alias("c"))
+    bounds = _bin_range(vals, bins)
+    counts = _binned(vals, bounds, bins).groupBy("grp", "bin").agg(F.sum("c").alias("count"))
+    grid = (vals.groupBy("grp").agg(F.sum("c").alias("n")).crossJoin(bounds)
             .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))))
-    out = grid.join(counts, ["grp", "bin"], "left")
     count = F.coalesce(F.col("count"), F.lit(0)).cast("bigint")
-    hi_edge = F.when(F.col("bin") == bins - 1, F.col("hi")).otherwise(edge(F.col("bin") + 1))
-    return out.select("grp", "bin", edge(F.col("bin")).alias("bin_lo"), hi_edge.alias("bin_hi"),
-                      count.alias("count"),
-                      (count / (F.col("n") * F.col("w"))).alias("density"))
+    return grid.join(counts, ["grp", "bin"], "left").select(
+        "grp", "bin", *_bin_bounds(bins), count.alias("count"), (count / (F.col("n") * F.col("w"))).alias("density"))
+
+
+def wealth_distribution(outcomes: DataFrame, bins: int = 40) -> DataFrame:
+    """Equal-width bins of declared assets on a base-10 logarithmic scale; amounts below 1 count as 1."""
+    vals = (outcomes.where(F.col("total_assets").isNotNull())
+            .groupBy(F.log10(F.greatest("total_assets", F.lit(1)).cast("double")).alias("v"))
+            .agg(F.count(F.lit(1)).alias("c")))
+    bounds = _bin_range(vals, bins)
+    counts = _binned(vals, bounds, bins).groupBy("bin").agg(F.sum("c").alias("count"))
+    grid = bounds.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    return grid.join(counts, "bin", "left").select(
+        "bin", *_bin_bounds(bins), F.coalesce("count", F.lit(0)).alias("count"))
 
 
 def kernel_density(results: DataFrame, points: int = 200) -> DataFrame:

@@ -2,8 +2,7 @@
 
 A job builds the layers it needs from the raw tables (lazily, through
 ``Layers``) and applies one operator. Jobs whose purpose is to store a layer
-write it into a new warehouse folder under the shared checkpoint folder and
-return the stored table read back.
+return the stored table.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from psephos.operators import analytics, curate, features, quality, stats
+from psephos.operators import analytics, curate, elections, features, quality, stats
 from psephos.plans.layers import Layers
 from psephos.sources import keyed, open_data, store
 
@@ -41,24 +40,16 @@ def bucket_education(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Bronze --------------------------------------------------------------------
 
-def _store_bronze(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    root = store.new_warehouse(spark, f"bronze-{table}")
-    path = store.table_path(root, "bronze", table)
-    total = store.append_table(df, path)
-    log.info("bronze %s holds %d rows", table, total)
-    return store.stored(spark, path, df.columns)
-
-
 def bronze_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store_bronze(spark, Layers(spark, source_dir).bronze_results, "results")
+    return Layers(spark, source_dir).bronze_results
 
 
 def bronze_census(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store_bronze(spark, Layers(spark, source_dir).bronze_census, "census")
+    return Layers(spark, source_dir).bronze_census
 
 
 def bronze_affidavits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store_bronze(spark, Layers(spark, source_dir).bronze_affidavits, "affidavits")
+    return Layers(spark, source_dir).bronze_affidavits
 
 
 def bronze_open_data(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,43 +79,27 @@ def assemble_crawl(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Silver and gold -----------------------------------------------------------
 
-def _store_layer(spark: SparkSession, lay: Layers, layer: str, table: str, df: DataFrame,
-                 partition_by: list[str] | None = None) -> DataFrame:
-    root = store.new_warehouse(spark, f"{layer}-{table}")
-    path = store.table_path(root, layer, table)
-    n = store.replace_table(df, path, partition_by)
-    log.info("%s %s replaced with %d rows", layer, table, n)
-    return store.stored(spark, path, df.columns, df.schema)
-
-
 def silver_results(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = Layers(spark, source_dir)
-    bronze_rows = lay.bronze_results.count()
-    out = _store_layer(spark, lay, "silver", "results", lay.silver_results, ["year"])
-    silver_rows = out.count()
-    log.info("results: bronze %d, silver %d, dropped %d", bronze_rows, silver_rows,
-             bronze_rows - silver_rows)
-    return out
+    before, after = lay.bronze_results.count(), lay.silver_results.count()
+    log.info("results: bronze %d, silver %d, dropped %d", before, after, before - after)
+    return lay.silver_results
 
 
 def silver_census(spark: SparkSession, source_dir: str) -> DataFrame:
-    lay = Layers(spark, source_dir)
-    return _store_layer(spark, lay, "silver", "census", lay.silver_census)
+    return Layers(spark, source_dir).silver_census
 
 
 def silver_affidavits(spark: SparkSession, source_dir: str) -> DataFrame:
-    lay = Layers(spark, source_dir)
-    return _store_layer(spark, lay, "silver", "affidavits", lay.silver_affidavits)
+    return Layers(spark, source_dir).silver_affidavits
 
 
 def gold_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    lay = Layers(spark, source_dir)
-    return _store_layer(spark, lay, "gold", "candidate_features", lay.gold_features)
+    return Layers(spark, source_dir).gold_features
 
 
 def gold_features_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    lay = Layers(spark, source_dir)
-    return _store_layer(spark, lay, "gold", "candidate_features_all", lay.gold_features_all)
+    return Layers(spark, source_dir).gold_features_all
 
 
 def affidavit_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -270,6 +245,33 @@ def linear_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats.linear_trend(analytics.literacy_vs_turnout(lay.silver_census, lay.silver_results))
 
 
+# Elections over time --------------------------------------------------------------
+
+def state_party_vote_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return elections.state_party_vote_share(Layers(spark, source_dir).silver_results)
+
+
+def incumbent_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return elections.incumbent_outcomes(Layers(spark, source_dir).silver_results)
+
+
+def turnout_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return elections.turnout_trend(Layers(spark, source_dir).silver_results)
+
+
+def seat_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return elections.seat_changes(Layers(spark, source_dir).silver_results)
+
+
+def asset_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = Layers(spark, source_dir)
+    return elections.asset_growth(lay.candidacies, lay.silver_affidavits)
+
+
+def revised_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    return elections.revised_results(curate.clean_results(Layers(spark, source_dir).bronze_results))
+
+
 # Statistics ------------------------------------------------------------------------
 
 def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -285,6 +287,10 @@ def histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats.histogram(Layers(spark, source_dir).silver_results)
 
 
+def wealth_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.wealth_distribution(Layers(spark, source_dir).affidavit_outcomes)
+
+
 def kernel_density(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats.kernel_density(Layers(spark, source_dir).silver_results)
 

@@ -14,6 +14,7 @@ the next job builds them again from all files.
 from __future__ import annotations
 
 import hashlib
+import logging
 import threading
 from collections.abc import Callable
 
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from psephos.operators import curate, features
 from psephos.sources import bronze, html, raw, store
 
+log = logging.getLogger(__name__)
+
 _SHARED: dict[tuple, "Layers"] = {}
 _LOCK = threading.Lock()
 
@@ -62,7 +65,8 @@ class Layers:
                 df = build()
                 path = store.table_path(self.root, layer, table)
                 parts = ["year"] if key in _BY_YEAR else None
-                store.replace_table(df, path, parts)
+                rows = (store.append_table if layer == "bronze" else store.replace_table)(df, path, parts)
+                log.info("%s %s holds %d rows", layer, table, rows)
                 self._tables[key] = store.stored(self.spark, path, df.columns, df.schema)
             return self._tables[key]
 
@@ -98,6 +102,11 @@ class Layers:
                                                              self.crawl))
 
     # silver
+    @property
+    def candidacies(self) -> DataFrame:
+        """The bronze lines that silver results keep, cleaned, with all their columns."""
+        return curate.kept_results(self.bronze_results)
+
     @property
     def silver_results(self) -> DataFrame:
         return self._stored("silver", "results",

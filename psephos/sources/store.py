@@ -37,6 +37,13 @@ def new_warehouse(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), "warehouse", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def materialized(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back, so that later steps don't compute it again."""
+    path = new_warehouse(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(root: str, layer: str, table: str) -> str:
     return os.path.join(root, layer, table)
 
