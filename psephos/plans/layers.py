@@ -65,7 +65,7 @@ class Layers:
                 df = build()
                 path = store.table_path(self.root, layer, table)
                 parts = ["year"] if key in _BY_YEAR else None
-                rows = (store.append_table if layer == "bronze" else store.replace_table)(df, path, parts)
+                rows = store.append_table(df, path, parts)
                 log.info("%s %s holds %d rows", layer, table, rows)
                 self._tables[key] = store.stored(self.spark, path, df.columns, df.schema)
             return self._tables[key]

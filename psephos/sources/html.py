@@ -8,6 +8,7 @@ DataFrame work.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -35,7 +36,7 @@ class _PageParser(HTMLParser):
         self.anchors: list[tuple[str | None, list[str]]] = []
         self.tables: list[list[list[tuple[str, list[str]]]]] = []
         self._open_anchor: list[str] | None = None
-        self._table_stack: list[int] = []
+        self._table_stack: list[tuple] = []  # number of the table, row and cell around it
         self._row: list[tuple[str, list[str]]] | None = None
         self._cell: list[str] | None = None
 
@@ -52,17 +53,17 @@ class _PageParser(HTMLParser):
             self._open_anchor = []
             self.anchors.append((href, self._open_anchor))
         elif tag == "table":
+            self._table_stack.append((len(self.tables), self._row, self._cell))
             self._close_row()
             self.tables.append([])
-            self._table_stack.append(len(self.tables) - 1)
         elif tag == "tr" and self._table_stack:
             self._close_row()
             self._row = []
-            self.tables[self._table_stack[-1]].append(self._row)
+            self.tables[self._table_stack[-1][0]].append(self._row)
         elif tag in ("td", "th") and self._table_stack:
             if self._row is None:
                 self._row = []
-                self.tables[self._table_stack[-1]].append(self._row)
+                self.tables[self._table_stack[-1][0]].append(self._row)
             self._cell = []
             self._row.append((tag, self._cell))
 
@@ -70,8 +71,7 @@ class _PageParser(HTMLParser):
         if tag == "a":
             self._open_anchor = None
         elif tag == "table" and self._table_stack:
-            self._close_row()
-            self._table_stack.pop()
+            _, self._row, self._cell = self._table_stack.pop()
         elif tag == "tr":
             self._close_row()
         elif tag in ("td", "th"):
@@ -86,11 +86,9 @@ class _PageParser(HTMLParser):
 
 def _parse(html: str) -> _PageParser:
     p = _PageParser()
-    try:
-        p.feed(html or "")
-        p.close()
-    except Exception:  # malformed markup: keep what was parsed so far
-        pass
+    # browsers skip sections such as "<![x[", at which this parser would stop
+    p.feed(re.sub(r"<!\[(?!CDATA\[)[^>]*>?", "", html or ""))
+    p.close()
     return p
 
 

@@ -1,8 +1,8 @@
 """Layer storage: Parquet tables under a warehouse folder, appended or replaced.
 
-Tables live at ``<root>/<layer>/<table>``. Appends add files; replacements
-write a new table in place of the old one. Parquet gives no transactions, so
-one writer per table is assumed, and a replacement never reads its own target.
+Tables live at ``<root>/<layer>/<table>``. Appends add files. A replacement is
+written in full beside the old table before it takes its place. Parquet gives no
+transactions, so one writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -71,12 +71,22 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Replace the table with ``df``; return its row count as written."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    """Replace the table with ``df``; return its row count as written.
+
+    A write that fails leaves the old table as it was. The old table is kept as
+    ``<path>.before-<id>``; nothing removes it.
+    """
+    version = uuid.uuid4().hex[:12]
+    new = f"{path}.new-{version}"
+    rows = append_table(df, new, partition_by)
+    context = df.sparkSession.sparkContext
+    to_path = context._jvm.org.apache.hadoop.fs.Path
+    fs = to_path(path).getFileSystem(context._jsc.hadoopConfiguration())
+    moves = [(path, f"{path}.before-{version}")] if fs.exists(to_path(path)) else []
+    for source, target in [*moves, (new, path)]:
+        if not fs.rename(to_path(source), to_path(target)):
+            raise OSError(f"cannot rename {source} to {target}")
+    return rows
 
 
 def stored(spark: SparkSession, path: str, columns: list[str], schema=None) -> DataFrame:

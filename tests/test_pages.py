@@ -2,6 +2,8 @@
 
 import datetime
 
+import pyarrow as pa
+
 from psephos.sources import html, open_data
 
 T0 = datetime.datetime(2025, 1, 1)
@@ -61,3 +63,13 @@ def test_open_data(spark):
     cov = open_data.open_data_coverage(df).collect()[0]
     assert (cov["pages"], cov["bad_pages"], cov["records"], cov["stated_total"],
             cov["complete"]) == (2, 1, 2, 3, False)
+
+
+def test_tables_within_cells_and_odd_sections_lose_no_rows():
+    # a page made up for the test
+    page = ('<table><tr><th>Candidate</th><th>Party</th></tr>'
+            '<tr><td>Asha<table><tr><td>photo</td></tr></table></td><td>A</td></tr>'
+            '<![x[ odd ]><tr><td>Bina</td><td>B</td></tr></table>')
+    found = pa.Table.from_batches(html._tables_of(iter([
+        pa.RecordBatch.from_pydict({"page_id": [1], "html": [page]})])))
+    assert found["vals"].to_pylist() == [["Asha", "A"], ["Bina", "B"]]
