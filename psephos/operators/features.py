@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from psephos.functions.numbers import round_even
 from psephos.functions.vocab import CROREPATI_ASSETS
+from psephos.sources.store import materialized
 
 GOLD_COLUMNS = (
     "year", "state_name", "constituency_name", "candidate_name", "party", "criminal_cases",
@@ -98,8 +99,9 @@ def gold_features_all(results: DataFrame, affidavits: DataFrame, census: DataFra
     if year is not None:
         a = a.where(F.col("year") == year)
     keys = ["year", "state_name", "constituency_name", "candidate_name"]
-    joined = e.join(a, on=keys, how="left").join(state_census(census), on="state_name",
-                                                  how="left")
+    # one row for each state, stored so that the planner knows its size and broadcasts it
+    states = materialized(state_census(census), "state-census")
+    joined = e.join(a, on=keys, how="left").join(states, on="state_name", how="left")
     cases = F.coalesce(F.col("a_cases"), F.lit(0))
     serious = F.coalesce(F.col("a_serious"), F.lit(0))
     assets = F.col("a_assets")
@@ -148,13 +150,31 @@ def affidavit_outcomes(affidavits: DataFrame, results: DataFrame) -> DataFrame:
 
 def join_match_rate(features_all: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Matched and total rows of each enrichment join, with the match percentage."""
-    def stage(name: str, df: DataFrame, marker) -> DataFrame:
-        return df.agg(F.count_if(marker).alias("matched"), F.count(F.lit(1)).alias("total")) \
-            .select(F.lit(name).alias("stage"), "matched", "total")
-
-    rows = (stage("affidavits", features_all, F.col("_affidavit").isNotNull())
-            .unionByName(stage("census", features_all,
-                               F.col("district_literacy_rate").isNotNull()))
-            .unionByName(stage("outcomes", outcomes, F.col("position").isNotNull())))
+    def counts(df: DataFrame, **markers) -> DataFrame:
+        """One pass over ``df``: for each marker the rows where it is not null, and all rows."""
+        stages = F.array(*[F.struct(F.lit(name).alias("stage"), F.count(c).alias("matched"),
+                                    F.count(F.lit(1)).alias("total")) for name, c in markers.items()])
+        return df.agg(stages.alias("stages")).select(F.inline("stages"))
+
+    rows = counts(features_all, affidavits="_affidavit", census="district_literacy_rate").unionByName(
+        counts(outcomes, outcomes="position"))
     pct = F.try_divide(F.col("matched").cast("double"), F.col("total").cast("double")) * 100.0
     return rows.withColumn("match_pct", round_even(pct, 1))
+
+
+def match_districts(results: DataFrame, census: DataFrame) -> DataFrame:
+    """Each constituency with the census district of its state whose name is closest to its own.
+
+    ``distance`` counts single-character edits between the lower-cased names;
+    of equally close districts the first by code point is taken. A state
+    without districts gives nulls. A state's district names travel as one
+    array, bounded by the map, so no pairs of names are shuffled.
+    """
+    districts = (census.where("state_name is not null and district_name is not null").groupBy("state_name")
+                 .agg(F.collect_set("district_name").alias("districts")))
+    closest = F.array_min(F.transform("districts", lambda d: F.struct(
+        F.levenshtein(F.lower("constituency_name"), F.lower(d)).alias("distance"), d.alias("name"))))
+    return (results.select("state_name", "constituency_name").dropna().distinct()
+            .join(districts, "state_name", "left").withColumn("closest", closest)
+            .select("state_name", "constituency_name", F.col("closest.name").alias("district_name"),
+                    F.col("closest.distance").alias("distance")))

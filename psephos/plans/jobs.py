@@ -113,6 +113,11 @@ def join_match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.join_match_rate(marked, lay.affidavit_outcomes)
 
 
+def match_districts(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = Layers(spark, source_dir)
+    return features.match_districts(lay.silver_results, lay.silver_census)
+
+
 # Gold analytics --------------------------------------------------------------
 
 def party_win_rates(spark: SparkSession, source_dir: str) -> DataFrame:

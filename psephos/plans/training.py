@@ -132,3 +132,21 @@ def model_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     t = trained_model(spark, source_dir)
     return m.score_profiles(PipelineModel.load(t.model_path), validate_profiles(spark, source_dir))
+
+
+def backtest_elections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each election, how many contests a model trained on all earlier elections calls right."""
+    rows = training_rows(spark, source_dir)
+    labels = {r["year"]: r for r in rows.where("year is not null").groupBy("year").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set(m.LABEL).alias("won")).collect()}
+    tested = []
+    for year in sorted(labels):
+        before = [r for y, r in labels.items() if y < year]
+        if len({label for r in before for label in r["won"]}) < 2:
+            continue
+        past = rows.where(F.col("year") < year)
+        fitted = m.train_forest(past, m.fit_preprocessing(past))
+        calls = m.called_contests(m.predict(fitted, rows.where(F.col("year") == year))).first()
+        tested.append((year, sum(r["n"] for r in before), *calls))
+    return spark.createDataFrame(tested, "year int, train_rows bigint, test_rows bigint, contests bigint,"
+                                         " winners_present bigint, called_right bigint")

@@ -84,6 +84,11 @@ def _is_summary_name(name: Column) -> Column:
 
 
 def bronze_census(census_rows: DataFrame) -> DataFrame:
+    """Typed district lines of the raw census table; see :func:`census_districts`."""
+    return census_districts(rename_census_headers(census_rows))
+
+
+def census_districts(df: DataFrame) -> DataFrame:
     """District lines of a hierarchical census abstract with their state's name.
 
     STATE lines name the state of their code; they are joined back to the
@@ -91,7 +96,6 @@ def bronze_census(census_rows: DataFrame) -> DataFrame:
     planner broadcasts). Summary lines (``Total``, ``India``, ``State ...``,
     ``All Districts``) are dropped, counts parsed as integers.
     """
-    df = rename_census_headers(census_rows)
     level = F.upper(F.col("level"))
     states = (df.where(level == "STATE")
               .select("state_code", F.col("name_raw").alias("state_name"))
@@ -103,7 +107,7 @@ def bronze_census(census_rows: DataFrame) -> DataFrame:
     return joined.select(
         "state_code", "district_code", "state_name", "district_name",
         *[integer_text(F.col(c)).alias(c) for c in CENSUS_COUNT_COLUMNS],
-        "source_file", "line_no")
+        *[c for c in ("source_file", "line_no") if c in df.columns])
 
 
 AFFIDAVIT_COLUMNS = ("candidate_name", "constituency_name", "state_name", "party",
@@ -130,6 +134,7 @@ def _type_affidavits(df: DataFrame) -> DataFrame:
         F.col("source_file").cast("string").alias("source_file"),
         F.col("line_no").cast("int").alias("line_no"),
         F.col("source_url").cast("string").alias("source_url"),
+        *[F.col(f"`{c}`") for c in df.columns if c not in AFFIDAVIT_COLUMNS],
     )
 
 
@@ -143,6 +148,12 @@ def bronze_affidavit_lines(affidavit_rows: DataFrame) -> DataFrame:
     return _type_affidavits(df)
 
 
+def bronze_affidavit_exports(exports: DataFrame) -> DataFrame:
+    """Affidavit exports, their columns named as in bronze, with the further columns that they hold."""
+    absent = {c: F.lit(None) for c in ("line_no", "source_url")}
+    return _type_affidavits(exports.withColumns(absent)).drop(*absent)
+
+
 def bronze_affidavit_pages(crawl: DataFrame) -> DataFrame:
     """Crawled affidavit table records as bronze rows (no state, file or line)."""
     df = crawl.select(

@@ -89,6 +89,12 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return rows
 
 
+def replace_years(df: DataFrame, path: str) -> None:
+    """Replace the years that occur in ``df`` in a table partitioned by year; other years stay as they are."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year").parquet(path))
+
+
 def stored(spark: SparkSession, path: str, columns: list[str], schema=None) -> DataFrame:
     """A stored table with its columns in the declared order (partition columns move last on disk).
 

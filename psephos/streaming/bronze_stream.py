@@ -15,7 +15,7 @@ from psephos.sources.bronze import bronze_results
 
 
 def start_bronze_stream(spark: SparkSession, landing_dir: str, raw_schema: StructType,
-                        table_path: str, checkpoint_path: str, files_per_batch: int = 1,
+                        table_path: str, checkpoint_path: str, files_per_batch: int = 100,
                         available_now: bool = True, max_file_age: str = "36500d"):
     """Start the stream from ``landing_dir`` into the bronze table at ``table_path``.
 
@@ -37,7 +37,7 @@ def start_bronze_stream(spark: SparkSession, landing_dir: str, raw_schema: Struc
 
 def run_bronze_stream(spark: SparkSession, landing_dir: str, raw_schema: StructType,
                       table_path: str, checkpoint_path: str,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int = 100) -> DataFrame:
     """Process every file landed so far, then return the bronze table."""
     query = start_bronze_stream(spark, landing_dir, raw_schema, table_path, checkpoint_path,
                                 files_per_batch)
