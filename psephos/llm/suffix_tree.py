@@ -1,21 +1,21 @@
 """A probabilistic suffix tree over words, and text scores from its longest suffix states.
 
-Symbols are the most frequent words and, for all others, a class by the last
-two bytes. A context of one or two symbols becomes a state when it is frequent
-and its next-symbol distribution diverges from that of its suffix by enough
-evidence. States are smoothed towards their suffix (Witten-Bell). A word's
-probability is that of its symbol in the longest state that ends the text so
-far, times the word's share of its symbol.
-
-Word and context counts cover the whole corpus. The model is bounded by
-shares of it: a state holds at least 1 / MAX_STATES of all tokens and a
-transition 1 / MAX_MOVES, so there are never more of them than that.
+A context is a run of words. It becomes a state when it occurs at least twice
+and its next words are better told by its own distribution than by that of its
+longest suffix state, towards which it is smoothed (Witten-Bell). The tree grows
+by one word of context at a time, up to two, until no context passes. Contexts that fail are
+extended too while they have different next words, as more words may tell these
+apart. A word's probability is the one in the longest state that ends the text
+so far.
+
+States and their next words are rows of tables, keyed by hashes. An entry holds
+what it adds to the logarithm of the probability, so that a text's score is the
+sum of its entries. Tasks hold the most frequent entries; the others are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,198 +23,150 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from psephos.llm.tables import stored
-from psephos.llm.words import Counts, Words, sliced
-
-SYMBOLS = 4096  # frequent words with a symbol of their own
-CLASSES = 1024  # classes of all other words
-END, START = SYMBOLS + CLASSES, SYMBOLS + CLASSES + 1
-BITS = np.uint64(13)
-FREQUENT = 1 << 17  # words whose counts every task holds: at least this share of all tokens
-MAX_STATES, MAX_MOVES = 1 << 18, 1 << 21
-_U = np.uint64
+from psephos.llm.words import Counts, Words, mix, sliced
 
+FREQUENT = 1 << 20  # entries that every task holds: at least this share of all tokens
+FILTER_BITS = 27
+_U = np.uint64
+START, END = _U(0x5851F42D4C957F2D), _U(0x14057B7EF767814F)
+_LONGER, _NEXT = _U(0xD1342543DE82EF95), _U(0xAF251AF3B0F025B5)
 
-def _keys(w: Words) -> np.ndarray:
-    """Each word's key: its hash with the word's class in the low bits."""
-    last = w.end - 1
-    first = np.where(last > w.start, w.data[np.maximum(last - 1, 0)], 0).astype(_U) | _U(32)
-    ending = first * _U(31) + (w.data[last].astype(_U) | _U(32))
-    return w.hash // _U(CLASSES) * _U(CLASSES) + ending % _U(CLASSES)
 
+class Filter:
+    """A bitmap of hashed keys. It has a fixed size and may let other keys pass, but misses none."""
 
-def _sorted_lookup(keys: np.ndarray, values: np.ndarray, asked: np.ndarray, missing) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(asked), missing, values.dtype)
-    i = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-    return np.where(keys[i] == asked, values[i], missing)
+    def __init__(self):
+        self.bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
 
+    def add(self, keys: DataFrame) -> None:
+        """Add the column ``key``."""
+        place = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
+        parts = keys.groupBy(F.shiftright(place, 15).alias("part")).agg(
+            F.bitmap_construct_agg(place.bitwiseAND(32767)).alias("bits")).toArrow()
+        for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
+            self.bits[part << 12 : (part + 1) << 12] |= np.frombuffer(bits, np.uint8)
 
-@dataclass
-class Vocabulary:
-    """Frequent words: sorted hashes, counts, and symbols (-1: none of its own)."""
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        place = keys & _U((1 << FILTER_BITS) - 1)
+        return (self.bits[place >> _U(3)] >> (place & _U(7)).astype(np.uint8) & 1).astype(bool)
 
-    keys: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray
 
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each word's key its place among the frequent ones (-1: none) and its symbol."""
-        place = _sorted_lookup(self.keys, np.arange(len(self.keys)), keys, -1)
-        symbol = _sorted_lookup(self.keys, self.symbols, keys, -1)
-        return place, np.where(symbol < 0, SYMBOLS + (keys % _U(CLASSES)).astype(np.int64), symbol)
+class Stream:
+    """The symbols of some texts: a start, the words, and an end for each."""
 
+    def __init__(self, w: Words):
+        size = w.count + 2
+        first = np.cumsum(size) - size
+        self.text = np.repeat(np.arange(len(size)), size)
+        self.place = np.arange(len(self.text)) - first[self.text]
+        self.symbol = np.empty(len(self.text), _U)
+        self.symbol[np.arange(len(w.hash)) + 2 * w.text_of + 1] = w.hash
+        self.symbol[first], self.symbol[first + size - 1] = START, END
 
-def _stream(w: Words, symbol: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Packed symbols of each position's context and next symbol; the text of each position.
+    def longer(self, context: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+        """Keys of the contexts of ``length`` symbols before ``at``, from those one shorter."""
+        return mix((context + _U(length)) * _LONGER + self.symbol[at - length])
 
-    Every text is preceded by ``depth`` start symbols and closed by an end.
-    """
-    n, docs = len(symbol), len(w.count)
-    text = np.repeat(np.arange(docs), w.count + depth + 1)
-    at = np.arange(n) + w.text_of * (depth + 1) + depth
-    s = np.full(n + docs * (depth + 1), START, _U)
-    s[at] = symbol
-    s[w.first[1:] + np.arange(docs) * (depth + 1) + depth] = END
-    gram = s.copy()
-    for k in range(1, depth + 1):
-        gram[k:] |= s[:-k] << (BITS * _U(k))
-    real = s != START
-    return gram[real], text[real]
+    def moves(self, context: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Keys of the contexts with their next symbols."""
+        return mix(context * _NEXT + self.symbol[at])
 
 
-def _count_table(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n.astype(np.int64)})
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, n) of words and ends."""
+    counts = Counts()
 
+    def table(key, n):
+        return pa.RecordBatch.from_pydict({"key": key.view(np.int64), "n": n.astype(np.int64)})
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, n) of the words; the number of texts, which is that of ends, has a null key."""
-    texts, counts = 0, Counts()
     for batch in batches:
         for part in sliced(batch):
-            w = Words(part.column("text"))
-            texts += len(w.count)
-            for x in counts.add(_keys(w)):
-                yield _count_table(*x)
+            symbols = Stream(Words(part.column("text"))).symbol
+            for x in counts.add(symbols[symbols != START]):
+                yield table(*x)
     for x in counts.rest():
-        yield _count_table(*x)
-    if texts:
-        yield pa.RecordBatch.from_pydict({"key": pa.array([None], pa.int64()), "n": [texts]})
-
-
-@dataclass
-class Level:
-    """States of one context length: natural-log moves, and the weight left to the suffix."""
-
-    states: np.ndarray
-    backoff: np.ndarray
-    moves: np.ndarray
-    logp: np.ndarray
-
-
-class SuffixTree:
-    """Levels of states above the root distribution of symbols."""
-
-    def __init__(self, root: np.ndarray):
-        self.root = np.log(root)
-        self.levels: list[Level] = []
-
-    def logp(self, grams: np.ndarray) -> np.ndarray:
-        """Natural-log probability of each gram's last symbol in its longest suffix state."""
-        out = self.root[(grams & _U((1 << int(BITS)) - 1)).astype(np.int64)]
-        for k, level in enumerate(self.levels, 1):
-            own = grams & _U((1 << (int(BITS) * (k + 1))) - 1)
-            back = _sorted_lookup(level.states, level.backoff, own >> BITS, np.nan)
-            seen = _sorted_lookup(level.moves, level.logp, own, np.nan)
-            out = np.where(np.isnan(back), out, np.where(np.isnan(seen), out + back, seen))
-        return out
-
-    def grow(self, states: pa.Table, moves: pa.Table, evidence: float) -> np.ndarray:
-        """Add a level from counts of contexts (key, n, kinds) and moves (key, n); return its states.
-
-        ``evidence``: nats by which a state's own distribution must beat its
-        suffix's on the training text, for each kind of next symbol it has.
-        """
-        key, n, kinds = _by_key(states)
-        gram, c = _by_key(moves)
-        of = _sorted_lookup(key, np.arange(len(key)), gram >> BITS, -1)
-        gram, c, of = gram[of >= 0], c[of >= 0], of[of >= 0]
-        shorter = self.logp(gram)
-        # a kept move gets (c + kinds * shorter) / (n + kinds); the others share the rest as before
-        p = (c + kinds[of] * np.exp(shorter)) / (n[of] + kinds[of])
-        back = (np.log(np.maximum(1 - np.bincount(of, p, len(key)), 1e-9))
-                - np.log(np.maximum(1 - np.bincount(of, np.exp(shorter), len(key)), 1e-9)))
-        gain = (np.bincount(of, c * (np.log(p) - shorter), len(key))
-                + (n - np.bincount(of, c, len(key))) * back)
-        keep = gain >= evidence * kinds
-        self.levels.append(Level(key[keep], back[keep], gram[keep[of]], np.log(p[keep[of]])))
-        return key[keep]
-
-
-def _by_key(table: pa.Table) -> list[np.ndarray]:
-    key = table["key"].to_numpy().view(_U)
-    order = np.argsort(key)
-    return [key[order], *(table[c].to_numpy()[order] for c in table.column_names if c != "key")]
-
-
-def learn(train: DataFrame, depth: int = 2, evidence: float = 0.1):
-    """Learn vocabulary and suffix tree from the ``text`` column of ``train``.
-
-    Returns (word counts as a stored table of key and n, :class:`Vocabulary`,
-    :class:`SuffixTree`, N, V, log10 of each symbol's total). An empty corpus
-    gives a model in which every word is unknown.
+        yield table(*x)
+
+
+def _move_counts(length: int, extended):
+    """Counts of moves from contexts of ``length`` that extend those in a filter."""
+
+    def table(key, n, context, shorter):
+        return pa.RecordBatch.from_pydict({"key": key.view(np.int64), "context": context.view(np.int64),
+                                           "shorter": shorter.view(np.int64), "n": n.astype(np.int64)})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counts()
+        for batch in batches:
+            for part in sliced(batch):
+                s = Stream(Words(part.column("text")))
+                at = np.flatnonzero(s.place)
+                context = np.zeros(len(at), _U)
+                for k in range(1, length + 1):
+                    if k > 1:
+                        keep = (s.place[at] >= k) & extended.value.may_hold(context)
+                        at, context = at[keep], context[keep]
+                    suffix, context = context, s.longer(context, at, k)
+                shorter = s.moves(suffix, at) if length > 1 else s.symbol[at]
+                for x in counts.add(s.moves(context, at), context, shorter):
+                    yield table(*x)
+        for x in counts.rest():
+            yield table(*x)
+
+    return count
+
+
+def learn(train: DataFrame, evidence: float = 0.1) -> tuple[list[DataFrame], int, int, int]:
+    """Learn the suffix tree of the ``text`` column of ``train``.
+
+    Returns (tables of entries, length of the longest state, N, V). Entries are
+    key, n, value (log10) and word: whether the entry is a word by itself, whose
+    value is that of n + 0.5. ``evidence``: nats by which a state must beat its
+    suffix, for each kind of next word it has, when every occurrence is
+    predicted from the others.
     """
     spark = train.sparkSession
     texts = train.select("text")
-    counted = texts.mapInArrow(_word_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    counted = stored(counted)
-    total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    ends = counted.where("key is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    words = counted.where("key is not null")
-
-    top = words.where((F.col("n") * FREQUENT >= F.lit(total))).toArrow()
-    key, n = _by_key(top)
-    own = np.lexsort((key, -n))[:SYMBOLS]
-    symbol = np.full(len(key), -1)
-    symbol[own] = np.arange(len(own))
-    vocabulary = Vocabulary(key, n, symbol)
-
-    by_class = words.groupBy((F.col("key").bitwiseAND(CLASSES - 1)).alias("c")).agg(
-        F.sum(F.col("n") + 0.5).alias("n")).toArrow()
-    mass = np.full(START, 0.5)  # each class holds half a count for unseen words
-    mass[SYMBOLS + by_class["c"].to_numpy()] += by_class["n"].to_numpy()
-    mass[symbol[own]] = n[own] + 0.5
-    np.subtract.at(mass, SYMBOLS + (key[own] % _U(CLASSES)).astype(np.int64), n[own] + 0.5)
-    mass[END] = ends + 0.5
-    tree = SuffixTree(mass / mass.sum())
-
-    known = spark.sparkContext.broadcast(vocabulary)
-    states = np.arange(START + 1, dtype=_U)  # contexts of one symbol; longer ones extend states
-    for k in range(1, depth + 1):
-        frequent = spark.sparkContext.broadcast(np.sort(states))
-
-        def grams(batches, k=k, frequent=frequent):
-            counts = Counts()
-            for batch in batches:
-                for part in sliced(batch):
-                    w = Words(part.column("text"))
-                    gram, _ = _stream(w, known.value.look_up(_keys(w))[1], k)
-                    suffix = gram >> BITS & _U((1 << int(BITS) * max(k - 1, 1)) - 1)
-                    extends = _sorted_lookup(frequent.value, np.ones(len(frequent.value), bool), suffix, False)
-                    for x in counts.add(gram[extends]):
-                        yield _count_table(*x)
-            for x in counts.rest():
-                yield _count_table(*x)
-
-        table = stored(texts.mapInArrow(grams, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
-        contexts = (table.groupBy(F.shiftright("key", int(BITS)).alias("key"))
-                    .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds"))
-                    .where(F.col("n") * MAX_STATES >= F.lit(total)))
-        moves = table.where((F.col("n") > 1) & (F.col("n") * MAX_MOVES >= F.lit(total)))
-        states = tree.grow(contexts.toArrow(), moves.toArrow(), evidence)
-    return words, vocabulary, tree, int(total), int(distinct), np.log10(mass)
-
-
-def score(docs: DataFrame, train: DataFrame, depth: int = 2) -> DataFrame:
+    words = stored(texts.mapInArrow(_word_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    entries = [words.select("key", "n", F.log10(F.col("n") + 0.5).alias("value"), F.lit(True).alias("word"))]
+    known = words.select("key", F.log((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))).alias("logp"))
+    extended, length = Filter(), 0
+    while length < 2:
+        counted = stored(
+            texts.mapInArrow(_move_counts(length + 1, spark.sparkContext.broadcast(extended)),
+                             "key long, context long, shorter long, n long")
+            .groupBy("key").agg(F.first("context").alias("context"), F.first("shorter").alias("shorter"),
+                                F.sum("n").alias("n")))
+        contexts = (counted.groupBy("context").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("kinds"))
+                    .where("all > 1"))
+        n, of, kinds, p = F.col("n"), F.col("all"), F.col("kinds"), F.exp("logp")
+        # what the other occurrences of the context say of this one
+        others = F.when(n == 1, (kinds - 1) * p / (of + kinds - 2)).otherwise((n - 1 + kinds * p) / (of - 1 + kinds))
+        rated = stored(
+            counted.join(contexts, "context").join(known.withColumnRenamed("key", "shorter"), "shorter")
+            .select("key", "context", "n", "all", "kinds", F.log((n + kinds * p) / (of + kinds)).alias("longer"),
+                    "logp", (n * (F.log(others) - F.col("logp"))).alias("gain")))
+        passed = F.col("gain") >= evidence * F.col("kinds")
+        fates = stored(rated.groupBy("context").agg(F.first("all").alias("n"), F.first("kinds").alias("kinds"),
+                                                    F.sum("gain").alias("gain"))
+                       .select("context", "n", "kinds", passed.alias("state")).where("state or kinds > 1"))
+        kept = fates.where("state").select(F.col("context").alias("key"), "n", "kinds")
+        if kept.isEmpty():
+            return entries, length, int(total), int(distinct)
+        length += 1
+        extended.add(fates.select(F.col("context").alias("key")))
+        left = F.log(kinds / (of + kinds))  # what a state leaves to its suffix
+        moves = stored(rated.join(fates.select("context", "state"), "context").select(
+            "key", "n", "state", F.when(F.col("state"), F.col("longer")).otherwise(F.col("logp")).alias("logp"),
+            F.when(F.col("state"), (F.col("longer") - F.col("logp") - left) / float(np.log(10))).alias("value")))
+        known = moves.select("key", "logp")
+        entries += [kept.select("key", "n", F.log10(kinds / (n + kinds)).alias("value"), F.lit(False).alias("word")),
+                    moves.where("state").select("key", "n", "value", F.lit(False).alias("word"))]
+    return entries, length, int(total), int(distinct)
+
+
+def score(docs: DataFrame, train: DataFrame) -> DataFrame:
     """Score every text of ``docs`` with a model learnt from ``train`` (both with ``text``).
 
     Keeps the columns of ``docs`` other than the text and adds n_tokens (words
@@ -223,8 +175,18 @@ def score(docs: DataFrame, train: DataFrame, depth: int = 2) -> DataFrame:
     tree). Null and empty texts hold one end token. Repeated rows are scored
     each for itself.
     """
-    words, vocabulary, tree, total, distinct, mass = learn(train, depth)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, tree, mass))
+    tables, longest, total, distinct = learn(train)
+    entries = tables[0]
+    for table in tables[1:]:
+        entries = entries.unionByName(table)
+    frequent = F.col("n") * FREQUENT >= F.lit(total)
+    top = entries.where(frequent).select("key", "value").toArrow()
+    keys = top["key"].to_numpy().view(_U)
+    order = np.argsort(keys)
+    others = entries.where(~frequent).select("key", "value", "word")
+    present = Filter()
+    present.add(entries)
+    shared = docs.sparkSession.sparkContext.broadcast((keys[order], top["value"].to_numpy()[order], present))
     results = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     kept = [c for c in docs.columns if c != "text" and c not in results]
     rated_schema = docs.select("text", *kept).withColumns({
@@ -233,38 +195,62 @@ def score(docs: DataFrame, train: DataFrame, depth: int = 2) -> DataFrame:
         "_rare": F.array().cast("array<long>")}).drop("text").schema
 
     def rate(batches):
-        vocabulary, tree, mass = shared.value
-        held = np.log10(vocabulary.counts + 0.5)
+        keys, values, present = shared.value
+
+        def look_up(asked):
+            """Values (0: none), which keys have one, and which others may be among the rare ones."""
+            value, found, maybe = np.zeros(len(asked)), np.zeros(len(asked), bool), present.may_hold(asked)
+            if len(keys):
+                some = np.flatnonzero(maybe)
+                i = np.minimum(np.searchsorted(keys, asked[some]), len(keys) - 1)
+                hit = keys[i] == asked[some]
+                value[some[hit]], found[some[hit]], maybe[some[hit]] = values[i[hit]], True, False
+            return value, found, maybe
+
         for batch in batches:
             for part in sliced(batch):
                 w = Words(part.column("text"))
-                keys, of, docs = _keys(w), w.text_of, len(w.count)
-                place, symbol = vocabulary.look_up(keys)
-                gram, text = _stream(w, symbol, depth)
-                uniques, back = np.unique(gram, return_inverse=True)
-                moves = np.bincount(text, tree.logp(uniques)[back] / np.log(10), docs).astype(float)
-                common = place >= 0
-                base = np.bincount(of[common], held[place[common]], docs).astype(float)
-                # a word has its count's share of its symbol; rare words' counts are joined later
-                share = base - np.bincount(of, mass[symbol], docs)
-                offsets = np.append(0, np.cumsum(np.bincount(of[~common], minlength=docs)))
-                rare = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
-                                                pa.array(keys[~common].view(np.int64)))
-                columns = [*(part.column(c) for c in [*kept, "_row"]), pa.array(w.count + 1),
-                           pa.array(np.bincount(of[common], minlength=docs)), pa.array(base),
-                           pa.array(moves + share), rare]
+                s, docs = Stream(w), len(w.count)
+                at = np.flatnonzero(s.place)
+                value, found, maybe = look_up(s.symbol[at])
+                base = np.bincount(s.text[at], value, docs)
+                seen = np.bincount(s.text[at[found]], minlength=docs)
+                tree = base.copy()
+                asked, of = [s.symbol[at[maybe]]], [s.text[at[maybe]]]
+                context = np.zeros(len(at), _U)
+                for k in range(1, longest + 1):
+                    keep = s.place[at] >= k
+                    at = at[keep]
+                    context = s.longer(context[keep], at, k)
+                    value, found, maybe = look_up(context)
+                    asked.append(context[maybe])
+                    of.append(s.text[at[maybe]])
+                    state = found | maybe
+                    ends = at[state]
+                    move = s.moves(context[state], ends)
+                    more, _, maybe = look_up(move)
+                    tree += np.bincount(s.text[ends], value[state] + more, docs)
+                    asked.append(move[maybe])
+                    of.append(s.text[ends[maybe]])
+                asked, of = np.concatenate(asked), np.concatenate(of)
+                offsets = np.append(0, np.cumsum(np.bincount(of, minlength=docs)))
+                joined = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
+                                                  pa.array(asked[np.argsort(of, kind="stable")].view(np.int64)))
+                columns = [*(part.column(c) for c in [*kept, "_row"]), pa.array(w.count + 1), pa.array(seen),
+                           pa.array(base), pa.array(tree), joined]
                 yield pa.RecordBatch.from_arrays(columns, names=rated_schema.names)
 
     rated = stored(docs.withColumn("_row", F.monotonically_increasing_id())
                    .select("text", *kept, "_row").mapInArrow(rate, rated_schema))
-    tail = (rated.select("_row", F.explode("_rare").alias("key")).join(words, "key", "left")
-            .groupBy("_row").agg(F.sum(F.log10(F.coalesce(F.col("n"), F.lit(0)) + 0.5)).alias("_tail"),
-                                 F.count("n").alias("_found")))
-    rest = F.coalesce(F.col("_tail"), F.lit(0.0))
+    tail = (rated.select("_row", F.explode("_rare").alias("key")).join(others, "key")
+            .groupBy("_row").agg(F.sum("value").alias("_all"), F.sum(F.when(F.col("word"), F.col("value"))).alias("_words"),
+                                 F.count_if("word").alias("_found")))
     log_total = float(np.log10(total + 0.5 * (distinct + 1)))
+    known = F.col("_seen") + F.coalesce("_found", F.lit(0))
+    # words that were never seen count as half a one
+    rest = (F.col("_tokens") - known) * float(np.log10(0.5)) - F.col("_tokens") * log_total
     return rated.drop("_rare").join(tail, "_row", "left").select(
-        *kept, F.col("_tokens").alias("n_tokens"),
-        (F.col("_seen") + F.coalesce("_found", F.lit(0)) + F.lit(int(total > 0))).alias("n_known"),
+        *kept, F.col("_tokens").alias("n_tokens"), known.alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("_base") + rest + float(mass[END]) - F.col("_tokens") * log_total).alias("base_score"),
-        (F.col("_tree") + rest).alias("score"))
+        (F.col("_base") + F.coalesce("_words", F.lit(0.0)) + rest).alias("base_score"),
+        (F.col("_tree") + F.coalesce("_all", F.lit(0.0)) + rest).alias("score"))

@@ -118,13 +118,18 @@ class Counts:
 
     ``add`` returns tables of (key, n) to pass on when more than ``limit`` keys
     are held; ``rest`` returns what remains. Sums over all tables are exact.
+    Values that depend on the key alone can go along and follow n.
     """
 
     def __init__(self, limit: int = 1 << 21):
         self.limit, self.parts, self.held = limit, [], 0
 
-    def add(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        self.parts.append(np.unique(keys, return_counts=True))
+    def add(self, keys: np.ndarray, *along: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        if along:
+            keys, first, n = np.unique(keys, return_index=True, return_counts=True)
+            self.parts.append((keys, n, *(x[first] for x in along)))
+        else:
+            self.parts.append(np.unique(keys, return_counts=True))
         self.held += len(self.parts[-1][0])
         if self.held > self.limit:
             self._merge()
@@ -132,15 +137,14 @@ class Counts:
                 yield from self.rest()
 
     def _merge(self) -> None:
-        keys = np.concatenate([k for k, _ in self.parts])
-        n = np.concatenate([c for _, c in self.parts])
+        keys, n, *along = (np.concatenate(x) for x in zip(*self.parts))
         order = np.argsort(keys, kind="stable")
         keys, n = keys[order], n[order]
         start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        self.parts = [(keys[start], np.add.reduceat(n, start))]
+        self.parts = [(keys[start], np.add.reduceat(n, start), *(x[order[start]] for x in along))]
         self.held = len(start)
 
-    def rest(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def rest(self) -> Iterator[tuple[np.ndarray, ...]]:
         if self.held:
             self._merge()
             yield self.parts[0]

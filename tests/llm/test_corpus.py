@@ -120,6 +120,14 @@ def test_language_model_base_is_exact_and_contexts_help(spark, docs, rows):
     assert suffix_tree.score(docs, docs.limit(0)).count() == len(rows)
 
 
+def test_rare_phrases_are_contexts_in_a_large_corpus(spark):
+    texts = ["noise " * 300_000] * 4 + ["red kite"] * 4
+    train = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = suffix_tree.score(train.where("doc_id = 4"), train).first()
+    # after "red" comes "kite" four times in four, and then the end
+    assert got["score"] - got["base_score"] > 9
+
+
 def test_quality_is_learnt_and_interactions_equal_all_pairs(spark):
     good = [(i, sentence(i, 60), i % 2, 1) for i in range(0, 400, 2)]
     # made-up junk for the test
