@@ -3,7 +3,7 @@
 A context is a run of words. It becomes a state when it occurs at least twice
 and its next words are better told by its own distribution than by that of its
 longest suffix state, towards which it is smoothed (Witten-Bell). The tree grows
-by one word of context at a time, up to two, until no context passes. Contexts that fail are
+by one word of context at a time until no context passes. Contexts that fail are
 extended too while they have different next words, as more words may tell these
 apart. A word's probability is the one in the longest state that ends the text
 so far.
@@ -26,28 +26,29 @@ from psephos.llm.tables import stored
 from psephos.llm.words import Counts, Words, mix, sliced
 
 FREQUENT = 1 << 20  # entries that every task holds: at least this share of all tokens
-FILTER_BITS = 27
+FILTER_BITS = 27  # of a filter, at most
 _U = np.uint64
 START, END = _U(0x5851F42D4C957F2D), _U(0x14057B7EF767814F)
 _LONGER, _NEXT = _U(0xD1342543DE82EF95), _U(0xAF251AF3B0F025B5)
 
 
 class Filter:
-    """A bitmap of hashed keys. It has a fixed size and may let other keys pass, but misses none."""
+    """A bitmap of hashed keys. It has a bounded size and may let other keys pass, but misses none."""
 
-    def __init__(self):
-        self.bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    def __init__(self, tokens: int):
+        self.size = 1 << min(max(tokens.bit_length() + 3, 15), FILTER_BITS)
+        self.bits = np.zeros(self.size >> 3, np.uint8)
 
     def add(self, keys: DataFrame) -> None:
         """Add the column ``key``."""
-        place = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
+        place = F.col("key").bitwiseAND(self.size - 1)
         parts = keys.groupBy(F.shiftright(place, 15).alias("part")).agg(
             F.bitmap_construct_agg(place.bitwiseAND(32767)).alias("bits")).toArrow()
         for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
             self.bits[part << 12 : (part + 1) << 12] |= np.frombuffer(bits, np.uint8)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        place = keys & _U((1 << FILTER_BITS) - 1)
+        place = keys & _U(self.size - 1)
         return (self.bits[place >> _U(3)] >> (place & _U(7)).astype(np.uint8) & 1).astype(bool)
 
 
@@ -131,13 +132,15 @@ def learn(train: DataFrame, evidence: float = 0.1) -> tuple[list[DataFrame], int
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     entries = [words.select("key", "n", F.log10(F.col("n") + 0.5).alias("value"), F.lit(True).alias("word"))]
     known = words.select("key", F.log((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))).alias("logp"))
-    extended, length = Filter(), 0
-    while length < 2:
+    extended, length = Filter(int(total)), 0
+    while True:
+        shared = spark.sparkContext.broadcast(extended)
         counted = stored(
-            texts.mapInArrow(_move_counts(length + 1, spark.sparkContext.broadcast(extended)),
+            texts.mapInArrow(_move_counts(length + 1, shared),
                              "key long, context long, shorter long, n long")
             .groupBy("key").agg(F.first("context").alias("context"), F.first("shorter").alias("shorter"),
                                 F.sum("n").alias("n")))
+        shared.unpersist()
         contexts = (counted.groupBy("context").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("kinds"))
                     .where("all > 1"))
         n, of, kinds, p = F.col("n"), F.col("all"), F.col("kinds"), F.exp("logp")
@@ -163,7 +166,6 @@ def learn(train: DataFrame, evidence: float = 0.1) -> tuple[list[DataFrame], int
         known = moves.select("key", "logp")
         entries += [kept.select("key", "n", F.log10(kinds / (n + kinds)).alias("value"), F.lit(False).alias("word")),
                     moves.where("state").select("key", "n", "value", F.lit(False).alias("word"))]
-    return entries, length, int(total), int(distinct)
 
 
 def score(docs: DataFrame, train: DataFrame) -> DataFrame:
@@ -184,7 +186,7 @@ def score(docs: DataFrame, train: DataFrame) -> DataFrame:
     keys = top["key"].to_numpy().view(_U)
     order = np.argsort(keys)
     others = entries.where(~frequent).select("key", "value", "word")
-    present = Filter()
+    present = Filter(total)
     present.add(entries)
     shared = docs.sparkSession.sparkContext.broadcast((keys[order], top["value"].to_numpy()[order], present))
     results = ("n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -128,6 +128,22 @@ def test_rare_phrases_are_contexts_in_a_large_corpus(spark):
     assert got["score"] - got["base_score"] > 9
 
 
+def test_contexts_grow_as_long_as_they_tell_more(spark, monkeypatch):
+    # the last word depends on the one two, three or four places before
+    starts = ["red hat now", "blue hat then", "lend my big car", "sell my big house",
+              "tale of the old king", "roof of the old barn"]
+    table = spark.createDataFrame(list(enumerate(starts * 20)), "doc_id long, text string")
+    train = table.where("doc_id >= 6")
+    assert suffix_tree.learn(train)[1] >= 4
+    right = suffix_tree.score(table.where("doc_id = 4"), train).first()["score"]
+    wrong = suffix_tree.score(spark.createDataFrame([(0, "tale of the old barn")], table.schema), train).first()["score"]
+    assert right > wrong + 1
+    # entries that are joined count as much as those that tasks hold
+    monkeypatch.setattr(suffix_tree, "FREQUENT", 8)
+    joined = suffix_tree.score(table.where("doc_id = 4"), train).first()["score"]
+    assert joined == pytest.approx(right)
+
+
 def test_quality_is_learnt_and_interactions_equal_all_pairs(spark):
     good = [(i, sentence(i, 60), i % 2, 1) for i in range(0, 400, 2)]
     # made-up junk for the test
