@@ -1,7 +1,7 @@
 """Order MinHash fingerprints: signatures of a text that follow its edit distance.
 
-The items are runs of words (k-mers), numbered by occurrence. Hashes deal them
-to slots; each slot selects its least items, keeps their order in the text and
+The items are runs of words (k-mers), numbered by occurrence, so that a repeated
+one is an item each time. Hashes of k-mer and number deal them to slots; each slot selects its least items, keeps their order in the text and
 hashes them as a tuple. Moving text about changes tuples that a plain MinHash
 would keep. Everything is built of SQL functions over one text.
 """
@@ -32,18 +32,28 @@ def signature(text: Column, slots: int = SLOTS, words: int = WORDS) -> Column:
     """
     def items(parts: Column) -> Column:
         last = F.greatest(F.size(parts) - words, F.lit(0))
-        # slot and hash lead, the place follows: one sort puts each slot's least items first,
-        # and equal k-mers in the order of their occurrence
+        # the hash leads, the place follows: sorted, equal k-mers lie in the order of their occurrence
         return F.transform(F.sequence(F.lit(0), last), lambda i: F.shiftleft(
             F.xxhash64(*[F.get(parts, i + k) for k in range(words)]), _PLACE) + i)
 
+    def numbered(kmers: Column) -> Column:
+        """Items whose hash covers the k-mer and how often it came before, from sorted k-mers."""
+        def of_runs(starts: Column) -> Column:
+            return F.flatten(F.transform(starts, lambda start, run: F.transform(
+                F.sequence(start, F.coalesce(F.get(starts, run + 1), F.size(kmers)) - 1),
+                lambda i: F.shiftleft(F.xxhash64(F.shiftright(F.get(kmers, i), _PLACE), i - start), _PLACE)
+                + F.get(kmers, i).bitwiseAND(_MASK))))
+
+        places = F.sequence(F.lit(0), F.size(kmers) - 1)
+        return _let(F.filter(places, lambda i: (i == 0) | (
+            F.shiftright(F.get(kmers, F.greatest(i - 1, F.lit(0))), _PLACE) != F.shiftright(F.get(kmers, i), _PLACE))), of_runs)
+
     def tuples(least: Column) -> Column:
         def of_slot(x: Column, i: Column) -> Column:
             after = F.get(least, i + 1)
             paired = after.isNotNull() & (_slot(after, slots) == _slot(x, slots))
             a, b = F.shiftright(x, _PLACE), F.shiftright(after, _PLACE)
-            # a repeated k-mer is its own second occurrence; otherwise the order in the text counts
-            order = F.when(a == b, 2).when(x.bitwiseAND(_MASK) < after.bitwiseAND(_MASK), 1).otherwise(0)
+            order = F.when(x.bitwiseAND(_MASK) < after.bitwiseAND(_MASK), 1).otherwise(0)
             return F.when(paired, _slot(x, slots) + F.shiftleft(F.shiftright(F.xxhash64(a, b, order), 16), 8)).otherwise(
                 _slot(x, slots) + F.shiftleft(F.shiftright(F.xxhash64(a), 16), 8))
 
@@ -52,7 +62,8 @@ def signature(text: Column, slots: int = SLOTS, words: int = WORDS) -> Column:
             lambda x: x.isNotNull())
 
     parts = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda p: p != "")
-    found = _let(parts, lambda p: F.when(F.size(p) > 0, _let(F.array_sort(items(p)), tuples)))
+    found = _let(parts, lambda p: F.when(F.size(p) > 0, _let(
+        F.array_sort(items(p)), lambda kmers: _let(F.array_sort(numbered(kmers)), tuples))))
     return F.coalesce(found, F.array().cast("array<long>"))
 
 
