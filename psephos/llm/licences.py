@@ -7,6 +7,10 @@ texts, so a match is a match of the entire text.
 
 from __future__ import annotations
 
+import json
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,38 +28,29 @@ SPELLINGS = {
     "v3": "version 3",
 }
 
-# Known texts: short notices and two complete licences.
-KNOWN = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "MIT": [
-        "Released under the MIT License.",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-associated documentation files (the "Software"), to deal in the Software without restriction, including without
-limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
-Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of
-the Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
-THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
-AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
-TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
-SOFTWARE.""",
-    ],
-    "ISC": [
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN
-AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
-PERFORMANCE OF THIS SOFTWARE.""",
-    ],
-}
+# Ways to say in a line that something is under a licence.
+SUBJECTS = ("work", "project", "software", "program", "code", "source code", "file", "library", "package", "repository")
+UNDER = [f"{how} under" for how in ("licensed", "released", "distributed", "available")]
+UNDER += [f"this {what} is {how}" for what in SUBJECTS for how in UNDER]
+
+
+def catalogue() -> dict[str, list[str]]:
+    """Known texts of each licence: a short notice, the complete texts, and other notices."""
+    known = {}
+    for licence, own in json.loads(files(__package__).joinpath("licences.json").read_text("utf-8")).items():
+        names = [*own["names"], licence]
+        texts = [f"{heading}\n{text}" for text in own["texts"] for heading in own["headings"] or [""]]
+        # copies differ in the publisher's addresses
+        texts += [t.replace("https://", "http://") for t in texts if "https://" in t]
+        texts += [old for t in texts if (old := re.sub(
+            r"51 Franklin Street, Fifth Floor,\s+Boston,\s+MA\s+02110-1301",
+            "59 Temple Place, Suite 330, Boston, MA 02111-1307", t)) != t]
+        notices = [f"{under} {the}{name}" for name in names for under in UNDER for the in ("the ", "")]
+        known[licence] = [notices[0], *texts, *notices[1:], *own["notices"], f"SPDX-License-Identifier: {licence}"]
+    return known
+
+
+KNOWN = catalogue()
 
 
 def canonical(text: Column) -> Column:
