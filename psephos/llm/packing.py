@@ -12,7 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from psephos.llm.mixing import word_count
@@ -45,21 +45,25 @@ def place(sizes: list[int], sources: list, clusters: list, capacity: int) -> lis
     return placed
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY, cluster: Column | None = None) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = CAPACITY, clusters: DataFrame | None = None) -> DataFrame:
     """Place every document's words: doc_id, source, piece, words, bin, start.
 
     ``docs`` needs doc_id, text and source, which may be null. Documents longer
     than ``capacity`` words are cut into full pieces and a rest, and full pieces
     fill a bin each. Documents without words take no place and are left out.
-    ``cluster`` tells duplicates (default: a hash of the text); null sources are
-    one source. ``bin`` is unique over the table. Groups of about ``GROUP``
+    ``clusters`` tells duplicates by row_key (xxhash64 of doc_id and text) and
+    cluster; without it, and for rows it lacks, equal texts are duplicates. Null
+    sources are one source. ``bin`` is unique over the table. Groups of about ``GROUP``
     pieces are packed each by itself; rows are dealt to them at random, by a
     hash of their number, so that large clusters and sources spread.
     """
-    cluster = F.xxhash64("text") if cluster is None else cluster
-    rows = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("words"),
-                              cluster.alias("cluster"), F.monotonically_increasing_id().alias("row"))
-                  .where("words > 0"))
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("words"), F.xxhash64("text").alias("cluster"),
+                       F.xxhash64("doc_id", "text").alias("row_key"), F.monotonically_increasing_id().alias("row")
+                       ).where("words > 0")
+    if clusters is not None:
+        known = clusters.select("row_key", F.col("cluster").alias("_known")).dropDuplicates(["row_key"])
+        rows = rows.join(known, "row_key", "left").withColumn("cluster", F.coalesce("_known", "cluster")).drop("_known")
+    rows = stored(rows.drop("row_key"))
     groups = rows.count() // GROUP + 1
     full = F.floor(F.col("words") / capacity).cast("int")
     rest = rows.where(F.col("words") % capacity > 0).select(

@@ -48,8 +48,10 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's place in sequences of 2048 words."""
-    return packing.pack(documents(spark, source_dir))
+    """Every document's place in sequences of 2048 words, apart from its near-duplicates."""
+    docs = documents(spark, source_dir)
+    similar = jaccard.near_duplicates(docs).select("row_key", F.col("component").alias("cluster"))
+    return packing.pack(docs, clusters=similar)
 
 
 def licence_notices(spark: SparkSession, source_dir: str) -> DataFrame:
