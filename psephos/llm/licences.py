@@ -39,7 +39,13 @@ def catalogue() -> dict[str, list[str]]:
     known = {}
     for licence, own in json.loads(files(__package__).joinpath("licences.json").read_text("utf-8")).items():
         names = [*own["names"], licence]
-        texts = [f"{heading}\n{text}" for text in own["texts"] for heading in own["headings"] or [""]]
+        # a copy may leave the heading out; short licences have none of their own and get one by name
+        headings = own["headings"] or [
+            f"{the}{name}{short}" for name in own["names"] for the in ("", "The ") for short in ("", f" ({licence})")]
+        headings = ["", *headings]
+        if not own["headings"]:
+            headings += [f"{heading}\nAll rights reserved." for heading in headings]
+        texts = [f"{heading}\n{text}" for text in own["texts"] for heading in headings]
         # copies differ in the publisher's addresses
         texts += [t.replace("https://", "http://") for t in texts if "https://" in t]
         texts += [old for t in texts if (old := re.sub(
@@ -53,9 +59,16 @@ def catalogue() -> dict[str, list[str]]:
 KNOWN = catalogue()
 
 
+# A line that names an owner: with a year, with the sign or (c), or with a name. Lines of prose that begin with
+# the word, such as "copyright notice", stay.
+COPYRIGHT = (r"(?m)^\W*(?:(?i:copyright\b|\(c\)|©).*\d{4}.*|©.*|(?i:copyright)[ \t]*(?:\([cC]\)|©).*"
+             r"|(?i:copyright)[ \t]+(?:by[ \t]+)?(?!(?i:notices?|holders?|owners?|licen[cs]es?|laws?|acts?|interests?"
+             r"|rights?|statements?|disclaimers?|treaty|office)\b)\p{Lu}[\p{Ll}.].*)$")
+
+
 def canonical(text: Column) -> Column:
     """The text as words that licences have in common, single-spaced; empty for null."""
-    lines = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^\W*(copyright\b|\(c\)|©).*\d{4}.*$", " ")
+    lines = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT, " "))
     words = F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in SPELLINGS.items():
         words = F.regexp_replace(words, rf"\b{spelling}\b", usual)
