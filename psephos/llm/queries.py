@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from psephos.llm import jaccard, licences, mixing, packing, quality, search, suffix_tree
+from psephos.llm import jaccard, licences, mixing, packing, quality, repeated_passages, search, suffix_tree
 from psephos.llm.tables import documents
 
 ACCEPTED = 0.7  # quality from which a document is kept
@@ -64,3 +64,9 @@ def similar_by_words(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = documents(spark, source_dir)
     queries = docs.where(F.col("doc_id") % 50 == 0).select(F.col("doc_id").alias("query_id"), "text")
     return search.top_k(docs, queries)
+
+
+def unrepeated_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of all texts without the passages of 13 words or more that an earlier document holds."""
+    return repeated_passages.without_repeats(documents(spark, source_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

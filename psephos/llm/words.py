@@ -33,8 +33,8 @@ _BLANK = np.zeros(256, bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
 _FOLD = np.arange(256)
 _FOLD[65:91] += 32
-_CODE = mix((_FOLD + 1).astype(_U) * _U(0x9E3779B97F4A7C15))
-_CODE[_BLANK] = 0
+_CODE, _EXACT = (mix((x + 1).astype(_U) * _U(0x9E3779B97F4A7C15)) for x in (_FOLD, np.arange(256)))
+_CODE[_BLANK] = _EXACT[_BLANK] = 0
 
 
 class _Powers:
@@ -58,10 +58,10 @@ class Words:
 
     ``first[i]`` is the index of the first word of text i and ``first[-1]`` the
     number of words; ``bounds`` are the texts' byte offsets in ``data``. Null
-    texts count as empty.
+    texts count as empty. Without ``fold``, words that differ in case alone differ.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, fold: bool = True):
         a = texts.cast(pa.large_binary()).fill_null(b"")
         offsets = np.frombuffer(a.buffers()[1], np.int64)[a.offset : a.offset + len(a) + 1]
         lo, hi = int(offsets[0]), int(offsets[-1])
@@ -77,7 +77,7 @@ class Words:
         self._blank, self._before = blank, before
         if len(self.start):
             up, down = _Powers.get(len(self.data))
-            value = _CODE[self.data]
+            value = (_CODE if fold else _EXACT)[self.data]
             value *= up[: len(value)]
             self.hash = mix(np.add.reduceat(value, self.start) * down[self.start])
         else:
@@ -99,6 +99,20 @@ class Words:
         """Index of each word's text."""
         return np.repeat(np.arange(len(self.count)), self.count)
 
+    def joined(self, keep: np.ndarray) -> pa.Array:
+        """For each text its words marked in ``keep``, unchanged, with one space between them."""
+        kept = np.flatnonzero(keep)
+        edge = np.zeros(len(self.data) + 2, np.int8)
+        edge[self.start[kept]] += 1
+        # the blank behind a word becomes the space, but for the last word of a text
+        more = np.append(self.text_of[kept][1:] == self.text_of[kept][:-1], False) if len(kept) else kept
+        edge[self.end[kept] + more] -= 1
+        held = np.cumsum(edge[: len(self.data)], dtype=np.int8).view(bool)
+        data = np.where(self._blank, np.uint8(32), self.data)[held]
+        offsets = np.append(0, np.cumsum(held, dtype=np.int64))[self.bounds]
+        return pa.Array.from_buffers(pa.large_string(), len(self.bounds) - 1,
+                                     [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
 
 def sliced(batch: pa.RecordBatch, column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
