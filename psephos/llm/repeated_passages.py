@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from psephos.llm.tables import stored
 from psephos.llm.words import Words, mix, sliced
 
-HELD = 1 << 21  # suffixes in memory at once: those of a block of texts, or of a group
+HELD = 1 << 20  # suffixes in memory at once: those of a block of texts, or of a group
 _U = np.uint64
 _LAST = np.iinfo(np.int64).max  # place of rows without an id
 _PACKED = "slot int, block long, marks binary, places binary, ids binary, counts binary, row_keys array<long>"
