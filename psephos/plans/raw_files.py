@@ -1,4 +1,4 @@
-"""Raw census and affidavit files, each with its own layout, into the bronze tables.
+"""Raw census, affidavit and open-data files, each with its own layout, into the bronze tables.
 
 ``files`` holds path and content, as Spark's binary file source gives them.
 Each loader appends to its bronze table in ``warehouse`` and returns the table.
@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from psephos.functions.vocab import AFFIDAVIT_HEADER_ALIASES, CENSUS_HEADER_ALIASES
-from psephos.sources import bronze, store
+from psephos.sources import bronze, open_data, store
+from psephos.sources.csv_files import csv_grid
 from psephos.sources.files import file_grid, grid_table, header_names
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,10 @@ AFFIDAVIT_LINE = tuple(c for c in bronze.AFFIDAVIT_COLUMNS if c not in ("source_
 
 
 def _readable_grid(files: DataFrame, warehouse: str) -> DataFrame:
-    grid = store.materialized(file_grid(files), "grid")
+    return _readable(store.materialized(file_grid(files), "grid"), warehouse)
+
+
+def _readable(grid: DataFrame, warehouse: str) -> DataFrame:
     unreadable = grid.where("row_no is null").select("file", F.col("cells")[0].alias("reason"))
     count = unreadable.count()
     if count:
@@ -63,3 +67,22 @@ def load_affidavit_exports(files: DataFrame, warehouse: str) -> DataFrame:
         taken.add(column.lower())
         columns[column] = name
     return _appended(bronze.bronze_affidavit_exports(grid_table(grid, headers, columns)), warehouse, "affidavits")
+
+
+def export_grid(spark: SparkSession, folder: str, workbooks: str = "*.[xX][lL][sS]*") -> DataFrame:
+    """The cells of all CSV files and workbooks below ``folder``: file, row_no, cells."""
+    books = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=workbooks).load(folder)
+    return csv_grid(spark, folder).drop("encoding").unionByName(file_grid(books))
+
+
+def load_open_data_exports(grid: DataFrame, warehouse: str, resource: str = "") -> DataFrame:
+    """Downloaded open-data exports of any layout, beside the records of the API.
+
+    ``grid`` comes from :func:`export_grid`; ``resource`` stands before the file name in the resource's id.
+    """
+    path = store.table_path(warehouse, "bronze", "open_data")
+    grid = store.materialized(grid, "grid")
+    open_data.store_by_resource(open_data.export_records(_readable(grid, warehouse), resource), path)
+    table = store.read_table(grid.sparkSession, path)
+    log.info("the open-data table holds %d rows", table.count())
+    return table

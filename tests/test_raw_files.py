@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from psephos.operators import curate, features
 from psephos.plans import raw_files, refresh
 from psephos.plans.layers import Layers
-from psephos.sources import bronze
+from psephos.sources import bronze, open_data
+from psephos.sources.files import OPEN_DATA_PATTERNS, pattern_scan
 
 SHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -72,3 +73,25 @@ def test_refreshed_years_equal_a_full_build(spark, small_dir, tmp_path):
     for stored, full in zip(refresh.stored_features(spark, root), (silver, gold)):
         assert stored.exceptAll(full).isEmpty() and full.exceptAll(stored).isEmpty()
     assert [r.year for r in refresh.rows_by_year(spark, root, years).where("refreshed").collect()] == [2019]
+
+
+def test_open_data_exports_of_any_layout_beside_api_records(spark, tmp_path):
+    """Files made up for the test."""
+    folder, root = tmp_path / "exports", str(tmp_path / "warehouse")
+    (folder / "2019").mkdir(parents=True)
+    (folder / "2019" / "datagov_turnout.csv").write_bytes('State,"Voter\nTurnout",State,\n Goa ,"61,2",x,NA\n\nKerala,,,,7\n'.encode())
+    (folder / "datagov_old.csv").write_bytes("Name\nJosé\n".encode("latin-1"))
+    (folder / "datagov.xlsx").write_bytes(workbook(["Year", "Votes"], ["2019", None]))
+    pages = spark.createDataFrame([(1, "r", 0, '{"total": 1, "records": [{"a": "b"}]}')],
+                                  "response_id long, resource_id string, page_offset int, body string")
+    open_data.store_by_resource(open_data.bronze_open_data(pages), f"{root}/bronze/open_data")
+    picked = pattern_scan(spark, str(folder / "2019"), *OPEN_DATA_PATTERNS).collect()
+    assert [(r["file_name"], r["rank"]) for r in picked] == [("datagov_turnout.csv", 0)]
+    table = raw_files.load_open_data_exports(raw_files.export_grid(spark, str(folder)), root, "files/")
+    assert sorted((r["source_resource_id"], r["record_no"], sorted(r["record"].items())) for r in table.collect()) == [
+        ("files/datagov.xlsx", 0, [("Votes", None), ("Year", "2019")]),
+        ("files/datagov_old.csv", 0, [("Name", "José")]),
+        ("files/datagov_turnout.csv", 0, [("State", " Goa "), ("State.1", "x"), ("Unnamed: 3", None), ("Voter\nTurnout", "61,2")]),
+        ("files/datagov_turnout.csv", 2, [("State", "Kerala"), ("State.1", None), ("Unnamed: 3", None), ("Unnamed: 4", "7"),
+                                          ("Voter\nTurnout", None)]),
+        ("r", 0, [("a", "b")])]
