@@ -327,33 +327,49 @@ def explorer_order(df: DataFrame) -> list[Column]:
     return order
 
 
-def paginate_results(gold: DataFrame, page: int = 1, per_page: int = 50) -> DataFrame:
+def in_ranges(gold: DataFrame, ranges: int | None = None) -> DataFrame:
+    """The rows in ranges of explorer order, numbered upwards by ``range_no``, for :func:`paginate_results`.
+
+    Written partitioned by that column, the table keeps each range in a folder of
+    its own. Without a number of ``ranges``, the planner sizes them.
+    """
+    return gold.repartitionByRange(*([ranges] if ranges else []), *explorer_order(gold)).withColumn("range_no", F.spark_partition_id())
+
+
+def paginate_results(ranges: DataFrame, page: int = 1, per_page: int = 50) -> DataFrame:
     """One page in explorer order with ``row_no``, ``total`` and ``total_pages``.
 
-    The page is cut with a sorted offset and limit, so only the page's rows
-    reach the final window; the total is a separate aggregate.
+    ``ranges`` is a stored table of :func:`in_ranges`, or rows chosen from it. The
+    number of rows in each range tells which ranges the page lies in; only those
+    are read and sorted, however deep the page is. Rows without ``range_no`` are one range.
     """
     if not isinstance(page, int) or page < 1:
         raise ValueError("page must be an integer >= 1")
     if not isinstance(per_page, int) or not 10 <= per_page <= 200:
         raise ValueError("per_page must be an integer between 10 and 200")
-    order = explorer_order(gold)
-    first = (page - 1) * per_page
-    rows = gold.orderBy(*order).offset(first).limit(per_page) if first else \
-        gold.orderBy(*order).limit(per_page)
-    rows = rows.withColumn("row_no", (F.row_number().over(Window.orderBy(*order))
-                                      + F.lit(first)).cast("bigint"))
-    total = gold.agg(F.count(F.lit(1)).alias("total"))
-    one = F.lit(0).alias("_one")
-    return (rows.select("*", one).join(total.select("*", one), "_one")
-            .drop("_one")
-            .withColumn("total_pages", F.expr(f"CAST(ceil(total / {per_page}) AS BIGINT)"))
-            .orderBy("row_no"))
-
-
-def explore_results(gold: DataFrame, state: str | None = None, party: str | None = None,
+    if "range_no" not in ranges.columns:
+        ranges = ranges.withColumn("range_no", F.lit(0))
+    first, total, before, picked = (page - 1) * per_page, 0, 0, []
+    for range_no, n in sorted(map(tuple, ranges.groupBy("range_no").count().collect())):
+        if total + n <= first:
+            before = total + n
+        elif total < first + per_page:
+            picked.append(range_no)
+        total += n
+    rows = ranges.where(F.col("range_no").isin(picked)).drop("range_no")
+    order = explorer_order(rows)
+    number = F.row_number().over(Window.orderBy(*order)) + F.lit(first)
+    return (rows.orderBy(*order).offset(first - before).limit(per_page)
+            .withColumns({"row_no": number.cast("bigint"), "total": F.lit(total).cast("bigint"),
+                          "total_pages": F.lit(-(-total // per_page)).cast("bigint")}).orderBy("row_no"))
+
+
+def explore_results(ranges: DataFrame, state: str | None = None, party: str | None = None,
                     year: int | None = None, search: str | None = None, page: int = 1,
                     per_page: int = 50) -> DataFrame:
-    """Filter, search, then one ordered page with totals, as the explorer requests it."""
-    return paginate_results(search_results(filter_results(gold, state, party, year), search),
+    """Filter, search, then one ordered page with totals, as the explorer requests it.
+
+    ``ranges`` is a stored table of :func:`in_ranges`.
+    """
+    return paginate_results(search_results(filter_results(ranges, state, party, year), search),
                             page, per_page)

@@ -162,11 +162,11 @@ def search_results(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def paginate_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.paginate_results(Layers(spark, source_dir).gold_features, 1, 50)
+    return analytics.paginate_results(Layers(spark, source_dir).explorer, 1, 50)
 
 
 def explore_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.explore_results(Layers(spark, source_dir).gold_features,
+    return analytics.explore_results(Layers(spark, source_dir).explorer,
                                      state="Uttar Pradesh", search="pur", page=2, per_page=20)
 
 

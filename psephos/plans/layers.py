@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from psephos.operators import curate, features
+from psephos.operators import analytics, curate, features
 from psephos.sources import bronze, html, raw, store
 
 log = logging.getLogger(__name__)
@@ -28,8 +28,9 @@ log = logging.getLogger(__name__)
 _SHARED: dict[tuple, "Layers"] = {}
 _LOCK = threading.Lock()
 
-# Layer tables partitioned by election year (filters on year prune files).
-_BY_YEAR = {("silver", "results"), ("gold", "features"), ("gold", "features_all")}
+# The column by which layer tables are partitioned, so that filters on it prune files.
+_PARTED = {("silver", "results"): "year", ("gold", "features"): "year", ("gold", "features_all"): "year",
+           ("gold", "explorer"): "range_no"}
 
 
 class Layers:
@@ -64,8 +65,7 @@ class Layers:
             if key not in self._tables:
                 df = build()
                 path = store.table_path(self.root, layer, table)
-                parts = ["year"] if key in _BY_YEAR else None
-                rows = store.append_table(df, path, parts)
+                rows = store.append_table(df, path, [_PARTED[key]] if key in _PARTED else None)
                 log.info("%s %s holds %d rows", layer, table, rows)
                 self._tables[key] = store.stored(self.spark, path, df.columns, df.schema)
             return self._tables[key]
@@ -127,6 +127,11 @@ class Layers:
         return self._stored("gold", "features", lambda: features.gold_features(
             self.silver_affidavits, self.silver_results, self.silver_census))
 
+    @property
+    def explorer(self) -> DataFrame:
+        """Gold features in ranges of the explorer's order."""
+        return self._stored("gold", "explorer", lambda: analytics.in_ranges(self.gold_features))
+
     @property
     def gold_features_all(self) -> DataFrame:
         return self._stored("gold", "features_all", lambda: features.gold_features_all(

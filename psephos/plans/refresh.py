@@ -2,7 +2,8 @@
 
 Candidacies belong to one election year, so a delivery changes only the years
 that occur among its lines. Those years are built again from all their lines
-and replace the stored ones; other years are neither read nor written.
+and replace the stored ones; other years are neither read nor written, since all
+tables are partitioned by year.
 """
 
 from __future__ import annotations
@@ -33,14 +34,14 @@ def refresh_results(delivery: DataFrame, affidavits: DataFrame, census: DataFram
     if not years:
         return []
     held = store.read_table(spark, bronze_path)
-    lines = new if held is None else held.unionByName(new)
+    lines = new if held is None else held.withColumn("year", F.col("year").cast("int")).unionByName(new)
     touched = F.col("year").isin([y for y in years if y is not None])
     if None in years:
         touched = touched | F.col("year").isNull()
     silver = store.materialized(curate.silver_results(lines.where(touched)), "touched-results")
     store.replace_years(silver, silver_path)
     store.replace_years(features.gold_features(affidavits, silver, census), gold_path)
-    store.append_table(new, bronze_path)
+    store.append_table(new, bronze_path, ["year"])
     return years
 
 

@@ -115,3 +115,23 @@ def test_correlation_matrix(spark):
             assert got[(a, b)] == pytest.approx(ref[i, j])
     const = df.withColumn("won", F.lit(1))
     assert stats.correlation_matrix(const).where("col_a = 'won'").collect()[0]["r"] is None
+
+
+def test_deep_pages_read_only_their_ranges(spark, tmp_path):
+    rows = [(2000 + i % 7 if i % 11 else None, f"S{i % 3}", f"C{i % 50:02d}" if i % 13 else None, "A" * (i % 4), "P", i % 5, 0)
+            for i in range(900)]
+    gold = spark.createDataFrame(rows + rows[:30], GOLD)
+    analytics.in_ranges(gold, 12).write.partitionBy("range_no").parquet(str(tmp_path / "t"))
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    assert stored.select("range_no").distinct().count() > 1
+    last = float("inf")
+    key = lambda r: (-(r[0] or last), *((x is None, x) for x in (*r[1:5], *r[5:])))
+    for keep, chosen in ((lambda r: True, stored), (lambda r: r[1] == "S1", stored.where("state_name = 'S1'"))):
+        want = sorted((r for r in rows + rows[:30] if keep(r)), key=key)
+        for page in (1, 4, 8, 19, 20):
+            got = analytics.paginate_results(chosen, page, 49).collect()
+            assert [tuple(r)[:7] for r in got] == want[(page - 1) * 49:page * 49]
+            assert all(r["total"] == len(want) and r["total_pages"] == -(-len(want) // 49) for r in got)
+            assert [r["row_no"] for r in got] == list(range((page - 1) * 49 + 1, (page - 1) * 49 + 1 + len(got)))
+    plan = analytics.paginate_results(stored, 1, 10)._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(range_no" in plan.replace("PartitionFilters: [(range_no", "PartitionFilters: [isnotnull(range_no")
