@@ -11,7 +11,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -62,12 +63,13 @@ def row_count(spark: SparkSession, path: str) -> int | None:
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Append rows (creating the table when missing); return the table's total row count."""
-    w = df.write.mode("append")
+    """Append rows (creating the table when missing); return their number, counted as they are written."""
+    seen = Observation()
+    w = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    return seen.get["rows"]
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:

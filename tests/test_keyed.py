@@ -3,7 +3,7 @@
 import datetime
 import os
 
-from psephos.sources.keyed import append_new_keys
+from psephos.sources.keyed import append_new_keys, keyed_table, new_key_rows
 
 SCHEMA = ("year int, state_name string, constituency_name string, candidate_name string, "
           "votes bigint, source_file string, line_no int, landed_at timestamp")
@@ -40,3 +40,16 @@ def test_restart_completes_a_partial_run(spark, tmp_path):
     append_new_keys(b, full)
     assert sorted(map(repr, spark.read.parquet(path).collect())) == \
         sorted(map(repr, spark.read.parquet(full).collect()))
+
+
+def test_stored_keys_are_not_shuffled(spark, tmp_path):
+    path = os.path.join(str(tmp_path), "bronze_results")
+    b = batch(spark)
+    append_new_keys(b, path, buckets=8)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored = spark.table(keyed_table(spark, path, new_key_rows(b, None), 8))
+        plan = new_key_rows(b, stored, 8)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
