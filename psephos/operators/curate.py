@@ -9,6 +9,7 @@ network twice.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,9 @@ from psephos.functions.text import (bucket_education, canonical_party, canonical
                                     clean_place_name, clean_result_name, clean_scraped_name,
                                     normalize_constituency, parse_true_false, parse_yes_no)
 from psephos.functions.vocab import CROREPATI_ASSETS
-from psephos.sources.bronze import CENSUS_COUNT_COLUMNS
+from psephos.sources.bronze import CENSUS_COUNT_COLUMNS, RESULT_DOUBLE_COLUMNS, RESULT_INT_COLUMNS
+
+log = logging.getLogger(__name__)
 
 CANDIDACY_KEY = ("year", "state_name", "constituency_name", "candidate_name")
 CONTEST_KEY = ("year", "state_name", "constituency_name")
@@ -34,6 +37,17 @@ SILVER_CENSUS_COLUMNS = (
     "state_name", "district_name", "total_population", "male_population", "female_population",
     "literacy_rate", "sex_ratio", "sc_percentage", "st_percentage", "worker_participation")
 
+# what curation reads of the bronze tables
+BRONZE_RESULTS = {
+    **{c: RESULT_INT_COLUMNS.get(c, "double" if c in RESULT_DOUBLE_COLUMNS else "string") for c in SILVER_RESULT_COLUMNS},
+    "landed_at": "timestamp", "source_file": "string", "line_no": "int"}
+
+BRONZE_AFFIDAVITS = {
+    **dict.fromkeys(("state_name", "constituency_name", "candidate_name", "party", "education", "source_file",
+                     "source_url"), "string"),
+    **dict.fromkeys(("year", "criminal_cases", "serious_criminal_cases", "line_no"), "int"),
+    **dict.fromkeys(("total_assets", "total_liabilities"), "bigint")}
+
 BRONZE_CENSUS = {
     **dict.fromkeys(("state_code", "district_code", "state_name", "district_name"), "string"),
     **dict.fromkeys(CENSUS_COUNT_COLUMNS, "bigint")}
@@ -50,9 +64,20 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return df.withColumn("_keep", F.row_number().over(w)).where("_keep = 1").drop("_keep")
 
 
+def conform(table: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add the ``columns`` (name to type) that a table lacks as nulls, and report them."""
+    absent = {c: F.lit(None).cast(kind) for c, kind in columns.items() if c not in table.columns}
+    if absent:
+        log.warning("absent columns count as null: %s", ", ".join(absent))
+    return table.withColumns(absent) if absent else table
+
+
 def clean_results(bronze: DataFrame) -> DataFrame:
-    """Result names cleaned and titled, state and party canonical, flags typed (no dedup)."""
-    return bronze.withColumns({
+    """Result names cleaned and titled, state and party canonical, flags typed (no dedup).
+
+    Columns that the table lacks count as null.
+    """
+    return conform(bronze, BRONZE_RESULTS).withColumns({
         "state_name": canonical_state(clean_result_name("state_name")),
         "constituency_name": clean_result_name("constituency_name"),
         "candidate_name": clean_result_name("candidate_name", underscores=False),
@@ -88,14 +113,13 @@ def conform_census(table: DataFrame) -> DataFrame:
             coded = table.agg(F.bool_and(F.col(name).rlike("^[0-9]+$"))).first()[0]
             if coded:
                 table = table.withColumnRenamed(name, code)
-    return table.select("*", *[F.lit(None).cast(kind).alias(c) for c, kind in BRONZE_CENSUS.items()
-                               if c not in table.columns])
+    return conform(table, BRONZE_CENSUS)
 
 
-def silver_census(bronze: DataFrame, codes: bool = False) -> DataFrame:
+def silver_census(bronze: DataFrame, codes: bool = False, origin: bool = False) -> DataFrame:
     """Curated census districts with five derived ratios; repeated lines stay.
 
-    ``codes`` puts the state and district codes first.
+    ``codes`` puts the state and district codes first, ``origin`` the file and line last.
     """
     df = (bronze
           .withColumn("state_name", canonical_state(clean_place_name("state_name")))
@@ -113,6 +137,7 @@ def silver_census(bronze: DataFrame, codes: bool = False) -> DataFrame:
         percent(F.col("sc_population"), pop).alias("sc_percentage"),
         percent(F.col("st_population"), pop).alias("st_percentage"),
         percent(F.col("total_workers"), pop).alias("worker_participation"),
+        *(("source_file", "line_no") if origin else ()),
     )
 
 
@@ -130,12 +155,13 @@ def affidavit_flags(df: DataFrame) -> DataFrame:
             }))
 
 
-def silver_affidavits(bronze: DataFrame) -> DataFrame:
-    """Curated affidavits: cleaned names, canonical codes, flags, one row per candidacy.
+def kept_affidavits(bronze: DataFrame) -> DataFrame:
+    """The affidavit that counts for each candidacy, cleaned, with all bronze columns.
 
     File lines win over crawled page rows, then the earliest file and line.
+    Columns that the table lacks count as null.
     """
-    df = bronze.withColumns({
+    df = conform(bronze, BRONZE_AFFIDAVITS).withColumns({
         "candidate_name": clean_scraped_name("candidate_name"),
         "constituency_name": normalize_constituency("constituency_name"),
         "state_name": canonical_state(clean_place_name("state_name")),
@@ -148,8 +174,12 @@ def silver_affidavits(bronze: DataFrame) -> DataFrame:
     order += [F.col(c).asc_nulls_last() for c in ("party", "criminal_cases",
                                                   "serious_criminal_cases", "education",
                                                   "total_assets", "total_liabilities")]
-    kept = dedup_keep_first(df, CANDIDACY_KEY, order)
-    return kept.select(*SILVER_AFFIDAVIT_COLUMNS)
+    return dedup_keep_first(df, CANDIDACY_KEY, order)
+
+
+def silver_affidavits(bronze: DataFrame) -> DataFrame:
+    """Curated affidavits: cleaned names, canonical codes, flags, one row per candidacy."""
+    return kept_affidavits(bronze).select(*SILVER_AFFIDAVIT_COLUMNS)
 
 
 def state_spellings(poll_results: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ broadcast on a guess.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from psephos.functions.numbers import round_even
@@ -42,20 +42,24 @@ def win_label(position="position"):
     return F.when(F.col(position) == 1, F.lit(1)).otherwise(F.lit(0))
 
 
-def gold_features(affidavits: DataFrame, results: DataFrame, census: DataFrame) -> DataFrame:
-    """Affidavits inner-joined to results on year, constituency and candidate; district census attached.
-
-    A candidacy matched by two affidavits or two census rows appears that many times.
-    """
+def _matched(affidavits: DataFrame, results: DataFrame, census: DataFrame) -> DataFrame:
+    """Affidavits (a) with their results (e) and, where one matches, district census (c)."""
     a = affidavits.alias("a")
     e = results.alias("e")
     c = census.alias("c")
     matched = a.join(e, (F.col("a.year") == F.col("e.year"))
                      & (F.col("a.constituency_name") == F.col("e.constituency_name"))
                      & (F.col("a.candidate_name") == F.col("e.candidate_name")), "inner")
-    full = matched.join(c, (F.col("e.state_name") == F.col("c.state_name"))
+    return matched.join(c, (F.col("e.state_name") == F.col("c.state_name"))
                         & (F.col("a.constituency_name") == F.col("c.district_name")), "left")
-    return full.select(
+
+
+def gold_features(affidavits: DataFrame, results: DataFrame, census: DataFrame) -> DataFrame:
+    """Affidavits inner-joined to results on year, constituency and candidate; district census attached.
+
+    A candidacy matched by two affidavits or two census rows appears that many times.
+    """
+    return _matched(affidavits, results, census).select(
         F.col("e.year").alias("year"), F.col("e.state_name").alias("state_name"),
         F.col("a.constituency_name").alias("constituency_name"),
         F.col("a.candidate_name").alias("candidate_name"), F.col("a.party").alias("party"),
@@ -72,6 +76,19 @@ def gold_features(affidavits: DataFrame, results: DataFrame, census: DataFrame)
         F.when(F.col("e.position") == 1, F.lit(1)).otherwise(F.lit(0)).alias("won"))
 
 
+def gold_origins(affidavits: DataFrame, results: DataFrame, census: DataFrame) -> DataFrame:
+    """The candidacy of each gold feature row, and the file lines or stored page that it was made from.
+
+    The tables are those of :func:`gold_features` with their source columns.
+    """
+    return _matched(affidavits, results, census).select(
+        "e.year", "e.state_name", "a.constituency_name", "a.candidate_name",
+        F.col("e.source_file").alias("result_file"), F.col("e.line_no").alias("result_line"),
+        F.col("a.source_file").alias("affidavit_file"), F.col("a.line_no").alias("affidavit_line"),
+        F.col("a.source_url").alias("affidavit_url"),
+        F.col("c.source_file").alias("census_file"), F.col("c.line_no").alias("census_line"))
+
+
 def state_census(census: DataFrame) -> DataFrame:
     """Districts rolled up to states: population summed (0 when all null), ratios as plain means."""
     return (census.where(F.col("state_name").isNotNull())
@@ -178,3 +195,29 @@ def match_districts(results: DataFrame, census: DataFrame) -> DataFrame:
             .join(districts, "state_name", "left").withColumn("closest", closest)
             .select("state_name", "constituency_name", F.col("closest.name").alias("district_name"),
                     F.col("closest.distance").alias("distance")))
+
+
+def link_affidavits(affidavits: DataFrame, results: DataFrame) -> DataFrame:
+    """Affidavits with the candidacy of the same election and constituency whose name is closest.
+
+    ``affidavits`` needs year, constituency_name and affidavit_name. Names may
+    differ by edits to a quarter of the longer one's characters, in lower case. A
+    pair counts when it is the closest for both its affidavit and its candidacy,
+    ties going by names, so no candidacy is linked twice. Affidavits without a link
+    have nulls. Only the names on one constituency's ballot are compared.
+    """
+    place = F.replace("constituency_name", F.lit(" And "), F.lit(" & "))
+    claims = affidavits.withColumn("constituency_name", place).select(
+        "year", "constituency_name", "affidavit_name").dropna().distinct()
+    stood = results.withColumn("constituency_name", place).select(
+        "year", "constituency_name", "state_name", "candidate_name").dropna().distinct()
+    pairs = (claims.join(stood, ["year", "constituency_name"])
+             .withColumn("distance", F.levenshtein(F.lower("affidavit_name"), F.lower("candidate_name")))
+             .where(4 * F.col("distance") <= F.greatest(F.length("affidavit_name"), F.length("candidate_name"))))
+    order = ("distance", "candidate_name", "affidavit_name", "state_name")
+    for end in (["affidavit_name"], ["state_name", "candidate_name"]):
+        first = F.row_number().over(Window.partitionBy("year", "constituency_name", *end).orderBy(*order)) == 1
+        pairs = pairs.withColumn(f"closest_{end[-1]}", first)
+    links = pairs.where("closest_affidavit_name and closest_candidate_name")
+    return claims.join(links, ["year", "constituency_name", "affidavit_name"], "left").select(
+        "year", "constituency_name", "affidavit_name", "state_name", "candidate_name", "distance")

@@ -102,6 +102,12 @@ def gold_features_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return Layers(spark, source_dir).gold_features_all
 
 
+def trace_gold_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = Layers(spark, source_dir)
+    return features.gold_origins(curate.kept_affidavits(lay.bronze_affidavits), lay.candidacies,
+                                 curate.silver_census(lay.bronze_census, origin=True))
+
+
 def affidavit_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     return Layers(spark, source_dir).affidavit_outcomes
 
@@ -346,6 +352,11 @@ def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quality_suite(Layers(spark, source_dir).bronze_results)
 
 
+def quarantine_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    from psephos.plans.pipeline import quarantine_results as run
+    return run(Layers(spark, source_dir).bronze_results, store.new_warehouse(spark, "quarantine"))
+
+
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = Layers(spark, source_dir)
     return quality.check_constraints({"results": lay.silver_results,

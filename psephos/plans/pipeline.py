@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from psephos.operators import curate, features, quality
 from psephos.plans.layers import Layers
-from psephos.sources import store
+from psephos.sources import bronze, store
 
 log = logging.getLogger(__name__)
 
@@ -44,9 +44,9 @@ def curate_all_layers(spark: SparkSession, source_dir: str, warehouse: str) -> D
 
     status: list[tuple[str, str, str]] = []
 
-    store.append_table(lay.bronze_results, path("bronze", "results"))
-    store.append_table(lay.bronze_census, path("bronze", "census"))
-    store.append_table(lay.bronze_affidavits, path("bronze", "affidavits"))
+    store.append_table(bronze.bronze_results(lay.raw("poll_results")), path("bronze", "results"))
+    store.append_table(bronze.bronze_census(lay.raw("census_rows")), path("bronze", "census"))
+    store.append_table(bronze.bronze_affidavits(lay.raw("affidavit_rows"), lay.crawl), path("bronze", "affidavits"))
     status += [("bronze", t, "written") for t in TABLES]
     for r in check_tables_populated(spark, warehouse, ("bronze",)).collect():
         if not r["passed"]:
@@ -84,3 +84,36 @@ def curate_all_layers(spark: SparkSession, source_dir: str, warehouse: str) -> D
     rows = [(layer, t, store.row_count(spark, path(layer, t)), s) for layer, t, s in status]
     return spark.createDataFrame(rows, "layer string, table_name string, rows bigint, "
                                        "status string")
+
+
+def curate_sources(results: DataFrame, affidavits: DataFrame, census: DataFrame, warehouse: str) -> DataFrame:
+    """Replace the silver results and affidavits with those of bronze tables that may lack columns; return gold features.
+
+    Columns that a table lacks are reported and count as null; the silver tables have all theirs.
+    """
+    silver = []
+    for table, built in (("affidavits", curate.silver_affidavits(affidavits)), ("results", curate.silver_results(results))):
+        path = store.table_path(warehouse, "silver", table)
+        store.replace_table(built, path)
+        silver.append(store.stored(built.sparkSession, path, built.columns, built.schema))
+    return features.gold_features(*silver, census)
+
+
+def quarantine_results(bronze_results: DataFrame, warehouse: str) -> DataFrame:
+    """Set aside the result lines that fail a check, with the check's name; the others become silver results.
+
+    They do so only if the vote shares of contests still add up without the failing
+    lines; otherwise the silver table stays as it was.
+    """
+    checked = quality.failed_checks(curate.clean_results(bronze_results)).select(
+        *curate.SILVER_RESULT_COLUMNS, "source_file", "line_no", "check")
+    checked = store.materialized(checked, "checked-results")
+    failing = checked.where("check is not null")
+    log.info("%d result lines are in quarantine",
+             store.replace_table(failing, store.table_path(warehouse, "quarantine", "results")))
+    accepted = checked.where("check is null").select(*curate.SILVER_RESULT_COLUMNS)
+    if quality.gate_passes(quality.check_group_sum(accepted)):
+        store.replace_table(accepted, store.table_path(warehouse, "silver", "results"), ["year"])
+    else:
+        log.warning("vote shares of contests do not add up; silver results kept as they were")
+    return failing.select("source_file", "line_no", *curate.CANDIDACY_KEY, "check")

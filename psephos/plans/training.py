@@ -8,6 +8,7 @@ fitted pipeline is saved beside it; scoring jobs load it from storage.
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from psephos.operators import model as m
 from psephos.plans.layers import Layers
 from psephos.sources import store
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class TrainedModel:
@@ -150,3 +153,51 @@ def backtest_elections(spark: SparkSession, source_dir: str) -> DataFrame:
         tested.append((year, sum(r["n"] for r in before), *calls))
     return spark.createDataFrame(tested, "year int, train_rows bigint, test_rows bigint, contests bigint,"
                                          " winners_present bigint, called_right bigint")
+
+
+def forecast_seats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The likeliest winner of each seat in the latest election, from what was known before it.
+
+    The model learns from all earlier elections. The coming turnout is unknown, so
+    each seat has that of its last earlier election.
+    """
+    lay, rows = Layers(spark, source_dir), training_rows(spark, source_dir)
+    coming = rows.agg(F.max("year")).first()[0]
+    past = rows.where(F.col("year") < coming)
+    columns = "state_name string, constituency_name string, candidates bigint, candidate_name string, party string, win_probability double"
+    if past.select(m.LABEL).distinct().count() < 2:
+        return spark.createDataFrame([], columns)
+    turnout = (lay.silver_results.where((F.col("year") < coming) & F.col("turnout_percentage").isNotNull())
+               .groupBy("state_name", "constituency_name")
+               .agg(F.max(F.struct("year", "turnout_percentage"))["turnout_percentage"].alias("turnout_percentage")))
+    standing = rows.where(F.col("year") == coming).drop(m.LABEL, "turnout_percentage").join(
+        turnout, ["state_name", "constituency_name"], "left")
+    calls = m.predict(m.train_forest(past, m.fit_preprocessing(past)), standing)
+    best = F.max(F.struct(F.col("p_win").alias("win_probability"), "candidate_name", "party")).alias("best")
+    seats = store.materialized(
+        calls.dropna(subset=["state_name", "constituency_name"]).groupBy("state_name", "constituency_name")
+        .agg(F.count_distinct("candidate_name").alias("candidates"), best)
+        .select("state_name", "constituency_name", "candidates", "best.candidate_name", "best.party", "best.win_probability"),
+        "forecast")
+    for r in seats.groupBy("party").count().orderBy(F.desc("count"), "party").collect():
+        log.info("%s: %d seats forecast", r["party"], r["count"])
+    return seats
+
+
+def calibrate_win_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit a rising mapping from stated to observed win shares on rows of its own; report both on test rows.
+
+    Balanced classes make the forest overstate wins; the mapping corrects that. It
+    is saved with the forest as one pipeline, whose ``p_calibrated`` is the corrected probability.
+    """
+    root = store.new_warehouse(spark, "calibrated-model")
+    outer = store.materialized(training_split(spark, source_dir), "split")
+    inner = store.materialized(m.stratified_split(outer.where("split = 'train'").drop("split")), "split")
+    fit, held, test = (rows.drop("split") for rows in (
+        inner.where("split = 'train'"), inner.where("split = 'test'"), outer.where("split = 'test'")))
+    fitted = m.train_forest(fit, m.fit_preprocessing(fit))
+    calibrated = m.calibrate(fitted, held)
+    calibrated.write().save(os.path.join(root, "models", "win_model"))
+    sizes = [rows.count() for rows in (fit, held)]
+    return m.calibration_gain(calibrated, test).select(
+        F.lit(sizes[0]).cast("bigint").alias("fit_rows"), F.lit(sizes[1]).cast("bigint").alias("calibration_rows"), "*")

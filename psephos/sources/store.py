@@ -11,8 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
@@ -63,13 +62,17 @@ def row_count(spark: SparkSession, path: str) -> int | None:
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Append rows (creating the table when missing); return their number, counted as they are written."""
-    seen = Observation()
-    w = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    """Append rows (creating the table when missing); return the table's total row count.
+
+    The count comes from the footers of the table's files; no column is read.
+    (An ``Observation`` would count while writing, but a session that has used one
+    cannot predict with a forest fitted in it: the model holds the session.)
+    """
+    w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return seen.get["rows"]
+    return df.sparkSession.read.schema(df.schema).parquet(path).count()
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:

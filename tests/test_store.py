@@ -25,7 +25,7 @@ def test_failed_replacement_leaves_the_table(spark, tmp_path):
     assert spark.read.parquet(path).count() == 3
 
 
-def test_appends_count_the_rows_they_write(spark, tmp_path):
+def test_appends_return_the_total(spark, tmp_path):
     path = str(tmp_path / "t")
-    assert [store.append_table(df, path) for df in (spark.range(4), spark.range(7).where("id < 0"), spark.range(2))] == [4, 0, 2]
+    assert [store.append_table(df, path) for df in (spark.range(4), spark.range(7).where("id < 0"), spark.range(2))] == [4, 4, 6]
     assert store.row_count(spark, path) == 6
