@@ -28,7 +28,7 @@ from psephos.llm.tables import semi_join, stored
 from psephos.llm.words import Words, mix, sliced
 
 BLOCK_BYTES = 8 << 20  # text of the documents whose shingles are packed together
-BUCKET_BYTES = 32 << 20  # text for each bucket of shingles
+BUCKET_BYTES = 16 << 20  # text for each bucket of shingles
 FAMILY_BLOCK = 256  # documents of a family that are compared with as many others at a time
 _U = np.uint64
 _ODD = mix(np.arange(1, 17, dtype=_U)) | _U(1)
@@ -73,17 +73,20 @@ def _pack(docs: DataFrame, width: int, buckets: int) -> DataFrame:
             of = np.repeat(np.arange(len(held), dtype=np.int64), counts)
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
             marks = (tokens // _U(buckets)).astype(np.uint32)[order]
-            rows = [(-1, b"", counts.tobytes())]
+            rows = [(-1, b"", counts.tobytes(), None)]
             for b, (lo, hi) in enumerate(zip(ends[:-1], ends[1:])):
                 if hi > lo:
-                    owners = np.bincount(of[order[lo:hi]], minlength=len(held)).astype(np.int32)
-                    rows.append((b, marks[lo:hi].tobytes(), owners.tobytes()))
+                    own = of[order[lo:hi]]  # in rising order; only documents with a shingle here take space
+                    first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+                    rows.append((b, marks[lo:hi].tobytes(), np.diff(first, append=hi - lo).astype(np.int32).tobytes(),
+                                 own[first].astype(np.int32).tobytes()))
             keys = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "big", signed=True)
                     for s in held]
             rest = [None] * (len(rows) - 1)
             return pa.RecordBatch.from_pydict({
                 "bucket": pa.array([r[0] for r in rows], pa.int32()), "block": [block] * len(rows),
                 "marks": [r[1] for r in rows], "counts": [r[2] for r in rows],
+                "docs": pa.array([r[3] for r in rows], pa.binary()),
                 "doc_id": pa.array([facts["doc_id"], *rest], pa.list_(pa.int64())),
                 "row_key": pa.array([facts["row_key"], *rest], pa.list_(pa.int64())),
                 "set_key": pa.array([keys, *rest], pa.list_(pa.int64()))})
@@ -102,7 +105,7 @@ def _pack(docs: DataFrame, width: int, buckets: int) -> DataFrame:
         if held:
             yield flush()
 
-    return docs.mapInArrow(pack, "bucket int, block long, marks binary, counts binary,"
+    return docs.mapInArrow(pack, "bucket int, block long, marks binary, counts binary, docs binary,"
                                  " doc_id array<long>, row_key array<long>, set_key array<long>")
 
 
@@ -116,11 +119,10 @@ def _shared_marks(group: pa.Table) -> pa.Table:
     rank = np.minimum(8 * np.log2(n), 255).astype(np.uint8)[back]
     many = n[back] > 1
     out, at = {"bucket": [], "block": [], "owners": [], "marks": [], "ranks": []}, 0
-    for bucket, block, own, counts in zip(group["bucket"].to_pylist(), group["block"].to_pylist(), marks,
-                                          group["counts"].to_pylist()):
-        counts = np.frombuffer(counts, np.int32)
+    for bucket, block, own, counts, docs in zip(group["bucket"].to_pylist(), group["block"].to_pylist(), marks,
+                                                group["counts"].to_pylist(), group["docs"].to_pylist()):
         keep = many[at : at + len(own)]
-        owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        owners = np.repeat(np.frombuffer(docs, np.int32), np.frombuffer(counts, np.int32))
         for name, x in (("bucket", bucket), ("block", block), ("owners", owners[keep].tobytes()),
                         ("marks", own[keep].tobytes()), ("ranks", rank[at : at + len(own)][keep].tobytes())):
             out[name].append(x)
@@ -258,7 +260,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("doc_id", "text").alias("row_key"))
     total = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     packed = stored(_pack(rows, width, total // BUCKET_BYTES + 8))
-    shared = (packed.where("bucket >= 0").select("bucket", "block", "marks", "counts").groupBy("bucket")
+    shared = (packed.where("bucket >= 0").select("bucket", "block", "marks", "counts", "docs").groupBy("bucket")
               .applyInArrow(_shared_marks, "bucket int, block long, owners binary, marks binary, ranks binary"))
     none = F.lit(None)
     facts = packed.where("bucket = -1").select(
