@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from psephos.llm.tables import stored
+from psephos.llm.tables import beside, stored
 
 MAX_REPEATS = 3.0
 SEEDS = 32
@@ -107,14 +107,13 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
         max_repeats: float = MAX_REPEATS) -> DataFrame:
     """The mixed corpus: every document as many times as :func:`plan_mix` says, same columns."""
-    planned = plan_mix(docs, weights, max_repeats).where("_copies > 0")
-    return (planned.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+    return beside(docs, lambda rows: plan_mix(rows, weights, max_repeats).where("_copies > 0").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
 
 
 def mixture_report(docs: DataFrame) -> DataFrame:
     """For each document its size, its source's size and target, and the words the mix takes."""
-    return plan_mix(docs).select(
+    return plan_mix(docs.select("doc_id", "text", "source")).select(
         "doc_id", F.col("_size").alias("size"), F.col("_source_size").alias("source_size"),
         F.col("_target").alias("target"), (F.col("_size") * F.col("_copies")).alias("taken"),
         F.col("_copies").alias("copies"))

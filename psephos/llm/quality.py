@@ -133,10 +133,16 @@ class Machine:
 def train(labelled: DataFrame, metadata: Sequence[str] = (), max_examples: int = MAX_EXAMPLES) -> Machine:
     """Fit a machine on at most ``max_examples`` rows of ``labelled`` (doc_id, text, label 0/1).
 
-    Rows without a label do not count. Without any example all texts score 0.5,
+    Rows without a label do not count. Of more rows those count that a hash of the
+    id puts first, one for each id. Without any example all texts score 0.5,
     and with one label alone close to it.
     """
     metadata = list(metadata)
+    labelled = labelled.where(F.col("label").isNotNull())
+    if labelled.count() > max_examples:
+        order = F.xxhash64("doc_id"), "doc_id"
+        chosen = labelled.select("doc_id").distinct().orderBy(*order).limit(max_examples)
+        labelled = labelled.dropDuplicates(["doc_id"]).join(F.broadcast(chosen), "doc_id")
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,16 @@ def semi_join(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
             .where(bit == 1).select(*df.columns).join(keys, on, "left_semi"))
 
 
+def beside(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step`` of the documents, with their columns, while none but the usual ones go by their own names.
+
+    So no column that ``step`` adds meets one of the same name.
+    """
+    usual = ("doc_id", "text", "lang", "source", "n_chars")
+    names = [c if c in usual else f"column_{i}" for i, c in enumerate(docs.columns)]
+    return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ``documents`` table (doc_id, text, lang, source, n_chars) of a folder."""
     return spark.read.parquet(os.path.join(source_dir, "documents.parquet"))
