@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 
 from psephos.llm import jaccard, mixing, packing, quality
 from psephos.llm.queries import ACCEPTED, size_class
-from psephos.llm.tables import documents, semi_join, stored
+from psephos.llm.tables import beside, documents, semi_join, stored
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that a classifier fitted on the quality labels accepts."""
     labels = spark.read.parquet(os.path.join(source_dir, "labels.parquet"))
-    rows = docs.withColumn("size_class", size_class())
-    machine = quality.train(quality.sample_examples(rows, labels, "quality"), ["size_class"])
-    return quality.score(rows, machine, ["size_class"]).where(F.col("score") >= ACCEPTED).select(*docs.columns)
+
+    def accepted(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("size_class", size_class())
+        machine = quality.train(quality.sample_examples(rows, labels, "quality"), ["size_class"])
+        return quality.score(rows, machine, ["size_class"]).where(F.col("score") >= ACCEPTED)
+
+    return beside(docs, accepted)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
