@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from psephos.llm.components import components
+from psephos.llm.repeated_passages import thick, thin
 from psephos.llm.tables import semi_join, stored
 from psephos.llm.words import Words, mix, sliced
 
@@ -78,8 +79,8 @@ def _pack(docs: DataFrame, width: int, buckets: int) -> DataFrame:
                 if hi > lo:
                     own = of[order[lo:hi]]  # in rising order; only documents with a shingle here take space
                     first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-                    rows.append((b, marks[lo:hi].tobytes(), np.diff(first, append=hi - lo).astype(np.int32).tobytes(),
-                                 own[first].astype(np.int32).tobytes()))
+                    rows.append((b, marks[lo:hi].tobytes(), thin(np.append(first, hi - lo).astype(np.uint32)),
+                                 thin(own[first].astype(np.uint32))))
             keys = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "big", signed=True)
                     for s in held]
             rest = [None] * (len(rows) - 1)
@@ -122,7 +123,7 @@ def _shared_marks(group: pa.Table) -> pa.Table:
     for bucket, block, own, counts, docs in zip(group["bucket"].to_pylist(), group["block"].to_pylist(), marks,
                                                 group["counts"].to_pylist(), group["docs"].to_pylist()):
         keep = many[at : at + len(own)]
-        owners = np.repeat(np.frombuffer(docs, np.int32), np.frombuffer(counts, np.int32))
+        owners = np.repeat(thick(docs, np.uint32).astype(np.int32), np.diff(thick(counts, np.uint32)).astype(np.int64))
         for name, x in (("bucket", bucket), ("block", block), ("owners", owners[keep].tobytes()),
                         ("marks", own[keep].tobytes()), ("ranks", rank[at : at + len(own)][keep].tobytes())):
             out[name].append(x)

@@ -32,13 +32,14 @@ _LAST = np.iinfo(np.int64).max  # place of rows without an id
 _PACKED = "slot int, block long, marks binary, places binary, ids binary, counts binary, row_keys array<long>"
 
 
-def _thin(x: np.ndarray) -> bytes:
+def thin(x: np.ndarray) -> bytes:
     """Ascending integers as steps, byte by byte: mostly zeros, which the shuffle compresses."""
     steps = np.diff(x, prepend=x.dtype.type(0))
     return steps.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
 
 
-def _thick(data: bytes, kind: type) -> np.ndarray:
+def thick(data: bytes, kind: type) -> np.ndarray:
+    """The integers that :func:`thin` has packed."""
     size = np.dtype(kind).itemsize
     return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel(), dtype=kind)
 
@@ -113,7 +114,7 @@ def _suffixes(docs: DataFrame, width: int, slots: int, most: int) -> DataFrame:
                 sent = leaf
             goes = leaf == sent
             twin = own & ~goes
-            rows = [(-1 - block % slots, b"", _thin(np.sort(leaf[~own])), b"",
+            rows = [(-1 - block % slots, b"", thin(np.sort(leaf[~own])), b"",
                      np.concatenate([leaf[twin], sent[twin]]).tobytes() + first.tobytes(), keys)]
             chosen = np.zeros(len(mark), bool)
             chosen[order[goes]] = True
@@ -123,8 +124,8 @@ def _suffixes(docs: DataFrame, width: int, slots: int, most: int) -> DataFrame:
             for lo, hi in zip(edges[:-1], edges[1:]):
                 some = order[lo:hi]
                 change = np.flatnonzero(np.append(True, owner[some][1:] != owner[some][:-1]))
-                rows.append((slot[some[0]], mark[some].tobytes(), _thin(place[some]), _thin(owner[some][change]),
-                             _thin(np.append(change, hi - lo).astype(np.uint32)), None))
+                rows.append((slot[some[0]], mark[some].tobytes(), thin(place[some]), thin(owner[some][change]),
+                             thin(np.append(change, hi - lo).astype(np.uint32)), None))
             slot, marks, places, owners, counts, row_keys = zip(*rows)
             return pa.RecordBatch.from_pydict({
                 "slot": pa.array(slot, pa.int32()), "block": [block] * len(rows), "marks": marks, "places": places,
@@ -160,7 +161,7 @@ def _deep_nodes(group: pa.Table) -> pa.Table:
     if group["slot"][0].as_py() < 0:
         return group
     rows = group.to_pylist()
-    owners = [np.repeat(_thick(r["ids"], np.int64), np.diff(_thick(r["counts"], np.uint32)).astype(np.int64)) for r in rows]
+    owners = [np.repeat(thick(r["ids"], np.int64), np.diff(thick(r["counts"], np.uint32)).astype(np.int64)) for r in rows]
     mark, owner = np.concatenate([np.frombuffer(r["marks"], _U) for r in rows]), np.concatenate(owners)
     order = np.argsort(mark)
     starts = np.flatnonzero(np.append(True, mark[order][1:] != mark[order][:-1]))
@@ -169,10 +170,10 @@ def _deep_nodes(group: pa.Table) -> pa.Table:
     repeated[order] = owner[order] > least
     found, at = [], 0
     for r, own in zip(rows, owners):
-        some = _thick(r["places"], np.uint32)[repeated[at : at + len(own)]]
+        some = thick(r["places"], np.uint32)[repeated[at : at + len(own)]]
         at += len(own)
         if len(some):
-            found.append((r["slot"], r["block"], _thin(some)))
+            found.append((r["slot"], r["block"], thin(some)))
     slot, block, places = zip(*found) if found else ((), (), ())
     none = pa.nulls(len(found), pa.binary())
     return pa.table({"slot": pa.array(slot, pa.int32()), "block": pa.array(block, pa.int64()), "marks": none,
@@ -186,11 +187,11 @@ def _passages(width: int):
         rows = block.to_pylist()
         facts = next(r for r in rows if r["slot"] < 0)
         n = len(facts["row_keys"])
-        later = np.concatenate([_thick(r["places"], np.uint32) for r in rows if r["slot"] >= 0] or [np.zeros(0, np.uint32)])
+        later = np.concatenate([thick(r["places"], np.uint32) for r in rows if r["slot"] >= 0] or [np.zeros(0, np.uint32)])
         counts = np.frombuffer(facts["counts"], np.int64)
         first = counts[len(counts) - n :]
         twin, sent = counts[: len(counts) - n].reshape(2, -1)
-        at = np.sort(np.concatenate([later.astype(np.int64), _thick(facts["places"], np.int64), twin[np.isin(sent, later)]]))
+        at = np.sort(np.concatenate([later.astype(np.int64), thick(facts["places"], np.int64), twin[np.isin(sent, later)]]))
         text = np.searchsorted(first, at, "right") - 1
         new = np.append(True, (at[1:] > at[:-1] + width) | (text[1:] != text[:-1]))[: len(at)]
         stop = at[np.append(new[1:], True)[: len(at)]] + width - first[text[new]]
