@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from psephos.operators import analytics, curate, elections, features, quality, stats
+from psephos.operators import analytics, curate, elections, features, name_search, quality, stats
 from psephos.plans.layers import Layers
 from psephos.sources import keyed, open_data, store
 
@@ -164,7 +164,8 @@ def filter_results(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def search_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.search_results(Layers(spark, source_dir).gold_features, "rao")
+    layers = Layers(spark, source_dir)
+    return name_search.search_names(layers.explorer, layers.explorer_names, "rao").drop("range_no")
 
 
 def paginate_results(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,8 +173,9 @@ def paginate_results(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def explore_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.explore_results(Layers(spark, source_dir).explorer,
-                                     state="Uttar Pradesh", search="pur", page=2, per_page=20)
+    layers = Layers(spark, source_dir)
+    found = name_search.search_names(layers.explorer, layers.explorer_names, "pur")
+    return analytics.explore_results(found, state="Uttar Pradesh", page=2, per_page=20)
 
 
 def feature_summary(spark: SparkSession, source_dir: str) -> DataFrame:

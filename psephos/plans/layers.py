@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from psephos.operators import analytics, curate, features
+from psephos.operators import analytics, curate, features, name_search
 from psephos.sources import bronze, html, raw, store
 
 log = logging.getLogger(__name__)
@@ -132,6 +132,11 @@ class Layers:
         """Gold features in ranges of the explorer's order."""
         return self._stored("gold", "explorer", lambda: analytics.in_ranges(self.gold_features))
 
+    @property
+    def explorer_names(self) -> DataFrame:
+        """The explorer's names by trigram."""
+        return self._stored("gold", "explorer_names", lambda: name_search.trigram_index(self.explorer))
+
     @property
     def gold_features_all(self) -> DataFrame:
         return self._stored("gold", "features_all", lambda: features.gold_features_all(

@@ -53,15 +53,18 @@ def training_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def train_model(spark: SparkSession, source_dir: str, num_trees: int = 100,
-                max_depth: int = 12) -> TrainedModel:
-    """Split, fit preprocessing and forest on the training rows, save the pipeline."""
+                max_depth: int | None = None) -> TrainedModel:
+    """Split, fit preprocessing and forest on the training rows, save the pipeline.
+
+    Without ``max_depth``, rows held out of the training split choose the depth of trees.
+    """
     root = store.new_warehouse(spark, "win-model")
     split_path = store.table_path(root, "gold", "training_split")
     training_split(spark, source_dir).write.mode("overwrite").parquet(split_path)
     split = spark.read.parquet(split_path)
     train = split.where(F.col("split") == "train").drop("split")
     prep = m.fit_preprocessing(train)
-    fitted = m.train_forest(train, prep, num_trees=num_trees, max_depth=max_depth)
+    fitted = m.train_forest(train, prep, num_trees=num_trees, max_depth=max_depth or m.validated_depth(train, prep))
     model_path = os.path.join(root, "models", "win_model")
     fitted.write().overwrite().save(model_path)
     return TrainedModel(split, fitted, model_path, prep)
