@@ -1,16 +1,17 @@
 """A probabilistic suffix tree over words, and text scores from its longest suffix states.
 
-A context is a run of words. It becomes a state when it occurs at least twice
-and its next words are better told by its own distribution than by that of its
-longest suffix state, towards which it is smoothed (Witten-Bell). The tree grows
-by one word of context at a time until no context passes. Contexts that fail are
-extended too while they have different next words, as more words may tell these
-apart. A word's probability is the one in the longest state that ends the text
-so far.
+A context is a run of words. Next words that follow it ``LEAST`` times or more
+are told one by one; all others are left to the context's suffix, and so is one
+occurrence for each told word. A context becomes a state when it tells its next
+words better than its longest suffix state does. The tree grows by one word of
+context at a time. Contexts that fail are extended too while a longer one may
+tell more. A word's probability is the one in the longest state that ends the
+text so far.
 
 States and their next words are rows of tables, keyed by hashes. An entry holds
 what it adds to the logarithm of the probability, so that a text's score is the
 sum of its entries. Tasks hold the most frequent entries; the others are joined.
+Filters of what is told keep all that occurs less often from being shuffled.
 """
 
 from __future__ import annotations
@@ -22,11 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from psephos.llm.repeated_passages import thick, thin
 from psephos.llm.tables import stored
 from psephos.llm.words import Counts, Words, mix, sliced
 
 FREQUENT = 1 << 20  # entries that every task holds: at least this share of all tokens
-FILTER_BITS = 27  # of a filter, at most
+FILTER_BITS = 29  # of a filter, at most; a full one lets more rows pass to the joins, which decide
+PART_BITS = 20  # of a filter, for each row that is gathered
+LEAST = 3  # occurrences of a next word that a context tells
+PATIENCE = 2  # lengths without a new state after which the tree is complete
 _U = np.uint64
 START, END = _U(0x5851F42D4C957F2D), _U(0x14057B7EF767814F)
 _LONGER, _NEXT = _U(0xD1342543DE82EF95), _U(0xAF251AF3B0F025B5)
@@ -42,10 +47,19 @@ class Filter:
     def add(self, keys: DataFrame) -> None:
         """Add the column ``key``."""
         place = F.col("key").bitwiseAND(self.size - 1)
-        parts = keys.groupBy(F.shiftright(place, 15).alias("part")).agg(
-            F.bitmap_construct_agg(place.bitwiseAND(32767)).alias("bits")).toArrow()
-        for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
-            self.bits[part << 12 : (part + 1) << 12] |= np.frombuffer(bits, np.uint8)
+        self._set(keys.groupBy(F.shiftright(place, 15).alias("part")).agg(
+            F.bitmap_construct_agg(place.bitwiseAND(32767)).alias("bits")), 15)
+
+    def add_repeated(self, texts: DataFrame) -> None:
+        """Add all pairs of neighbouring words that occur ``LEAST`` times or more."""
+        wide = min(self.size.bit_length() - 1, PART_BITS)
+        self._set(texts.mapInArrow(_pair_places(self.size, wide), "part long, places binary")
+                  .groupBy("part").applyInArrow(_repeated(wide), "part long, bits binary"), wide)
+
+    def _set(self, parts: DataFrame, wide: int) -> None:
+        found, span = parts.toArrow(), 1 << wide - 3
+        for part, bits in zip(found["part"].to_pylist(), found["bits"].to_pylist()):
+            self.bits[part * span : (part + 1) * span] |= np.frombuffer(bits, np.uint8)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         place = keys & _U(self.size - 1)
@@ -89,27 +103,79 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield table(*x)
 
 
-def _move_counts(length: int, extended):
-    """Counts of moves from contexts of ``length`` that extend those in a filter."""
+def _pair_places(size: int, wide: int):
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Places of pairs of words in a filter of ``size`` bits, in parts of 2**wide."""
+        counts = Counts()
+
+        def parts(place, n):
+            place = np.repeat(place, np.minimum(n, LEAST))
+            cuts = np.searchsorted(place, np.arange(0, size + 1, 1 << wide).astype(_U))
+            some = np.flatnonzero(np.diff(cuts))
+            return pa.RecordBatch.from_pydict({"part": pa.array(some, pa.int64()), "places": pa.array(
+                [thin((place[cuts[i] : cuts[i + 1]] & _U((1 << wide) - 1)).astype(np.uint32)) for i in some], pa.binary())})
+
+        for batch in batches:
+            for part in sliced(batch):
+                s = Stream(Words(part.column("text")))
+                at = np.flatnonzero(s.place)
+                pairs = s.moves(s.longer(np.zeros(len(at), _U), at, 1), at)
+                for x in counts.add(pairs & _U(size - 1)):
+                    yield parts(*x)
+        for x in counts.rest():
+            yield parts(*x)
+
+    return places
+
 
-    def table(key, n, context, shorter):
-        return pa.RecordBatch.from_pydict({"key": key.view(np.int64), "context": context.view(np.int64),
-                                           "shorter": shorter.view(np.int64), "n": n.astype(np.int64)})
+def _repeated(wide: int):
+    def repeated(group: pa.Table) -> pa.Table:
+        """Of one part: the places that come ``LEAST`` times or more, as bits."""
+        seen = np.zeros(1 << wide, np.uint8)
+        for data in group["places"]:
+            places, n = np.unique(thick(data.as_py(), np.uint32), return_counts=True)
+            seen[places] = np.minimum(seen[places] + n, LEAST)
+        return pa.table({"part": group["part"][:1], "bits": [np.packbits(seen >= LEAST, bitorder="little").tobytes()]})
+
+    return repeated
+
+
+def _context_counts(length: int, shared):
+    """Counts of contexts of ``length`` words and of next words that they may tell.
+
+    The shared filter holds the shorter contexts that are extended and the next
+    words told so far; for the first length, the frequent pairs of words. The
+    count of a context itself has no ``shorter`` key.
+    """
+
+    def table(key, n, context, shorter, whole):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(key.view(np.int64)), pa.array(context.view(np.int64)),
+             pa.array(shorter.view(np.int64), mask=whole), pa.array(n.astype(np.int64))],
+            names=["key", "context", "shorter", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counts()
+        counts, known = Counts(), shared.value
         for batch in batches:
             for part in sliced(batch):
                 s = Stream(Words(part.column("text")))
                 at = np.flatnonzero(s.place)
-                context = np.zeros(len(at), _U)
+                context, move, told = np.zeros(len(at), _U), s.symbol[at], np.ones(len(at), bool)
+                frequent = np.ones(len(s.symbol), bool)  # may the context and symbol here be a context in turn?
                 for k in range(1, length + 1):
                     if k > 1:
-                        keep = (s.place[at] >= k) & extended.value.may_hold(context)
-                        at, context = at[keep], context[keep]
-                    suffix, context = context, s.longer(context, at, k)
-                shorter = s.moves(suffix, at) if length > 1 else s.symbol[at]
-                for x in counts.add(s.moves(context, at), context, shorter):
+                        here = (s.place[at] >= k) & frequent[at - 1]
+                        frequent[at[~here]] = False
+                        here &= known.may_hold(context)
+                        at, context, move, told = at[here], context[here], move[here], told[here]
+                    shorter, context = move, s.longer(context, at, k)
+                    move = s.moves(context, at)
+                    if k < length or k == 1:
+                        told = told & known.may_hold(move)
+                        frequent[at] = told
+                keys = np.concatenate([context, move[told]])
+                for x in counts.add(keys, np.concatenate([context, context[told]]),
+                                    np.concatenate([context, shorter[told]]), np.arange(len(keys)) < len(context)):
                     yield table(*x)
         for x in counts.rest():
             yield table(*x)
@@ -117,14 +183,14 @@ def _move_counts(length: int, extended):
     return count
 
 
-def learn(train: DataFrame, evidence: float = 0.1) -> tuple[list[DataFrame], int, int, int]:
+def learn(train: DataFrame, evidence: float = 1.0) -> tuple[list[DataFrame], int, int, int, Filter]:
     """Learn the suffix tree of the ``text`` column of ``train``.
 
-    Returns (tables of entries, length of the longest state, N, V). Entries are
-    key, n, value (log10) and word: whether the entry is a word by itself, whose
-    value is that of n + 0.5. ``evidence``: nats by which a state must beat its
-    suffix, for each kind of next word it has, when every occurrence is
-    predicted from the others.
+    Returns (tables of entries, length of the longest state, N, V, a filter of the
+    contexts with longer ones). Entries are key, n, value (log10) and word: whether
+    the entry is a word by itself, whose value is that of n + 0.5. ``evidence``:
+    nats by which a state must beat its suffix, for each next word it tells, when
+    every occurrence is predicted from the others.
     """
     spark = train.sparkSession
     texts = train.select("text")
@@ -132,40 +198,52 @@ def learn(train: DataFrame, evidence: float = 0.1) -> tuple[list[DataFrame], int
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     entries = [words.select("key", "n", F.log10(F.col("n") + 0.5).alias("value"), F.lit(True).alias("word"))]
     known = words.select("key", F.log((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))).alias("logp"))
-    extended, length = Filter(int(total)), 0
+    extended, held, length, longest = Filter(int(total)), Filter(int(total)), 0, 0
+    held.add_repeated(texts)
     while True:
-        shared = spark.sparkContext.broadcast(extended)
+        length += 1
+        shared = spark.sparkContext.broadcast(held)
         counted = stored(
-            texts.mapInArrow(_move_counts(length + 1, shared),
-                             "key long, context long, shorter long, n long")
+            texts.mapInArrow(_context_counts(length, shared), "key long, context long, shorter long, n long")
             .groupBy("key").agg(F.first("context").alias("context"), F.first("shorter").alias("shorter"),
-                                F.sum("n").alias("n")))
+                                F.sum("n").alias("n")).where(F.col("n") >= LEAST))
         shared.unpersist()
-        contexts = (counted.groupBy("context").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("kinds"))
-                    .where("all > 1"))
-        n, of, kinds, p = F.col("n"), F.col("all"), F.col("kinds"), F.exp("logp")
-        # what the other occurrences of the context say of this one
-        others = F.when(n == 1, (kinds - 1) * p / (of + kinds - 2)).otherwise((n - 1 + kinds * p) / (of - 1 + kinds))
+        told = counted.where("shorter is not null")
+        n, p, kinds, untold = F.col("n"), F.exp("logp"), F.col("kinds"), F.col("all") - F.col("told")
+        left, whole = untold + kinds, F.col("all") + kinds  # what goes to the suffix, of what
+        contexts = (counted.where("shorter is null").select("context", F.col("n").alias("all"))
+                    .join(told.groupBy("context").agg(F.sum("n").alias("told"), F.count(F.lit(1)).alias("kinds")), "context"))
+        # what the other occurrences of the context say of this one; one fewer may leave a next word untold
+        others = F.when(n > LEAST, (n - 1 + left * p) / (whole - 1)).otherwise((left + LEAST - 2) * p / (whole - 2))
         rated = stored(
-            counted.join(contexts, "context").join(known.withColumnRenamed("key", "shorter"), "shorter")
-            .select("key", "context", "n", "all", "kinds", F.log((n + kinds * p) / (of + kinds)).alias("longer"),
+            told.join(contexts, "context").join(known.withColumnRenamed("key", "shorter"), "shorter")
+            .select("key", "context", "n", "all", "told", "kinds", F.log((n + left * p) / whole).alias("longer"),
                     "logp", (n * (F.log(others) - F.col("logp"))).alias("gain")))
-        passed = F.col("gain") >= evidence * F.col("kinds")
-        fates = stored(rated.groupBy("context").agg(F.first("all").alias("n"), F.first("kinds").alias("kinds"),
+        rest = F.when(untold > 0, untold * F.log((left - 1) / (whole - 1))).otherwise(0.0)
+        fates = stored(rated.groupBy("context").agg(*(F.first(c).alias(c) for c in ("all", "told", "kinds")),
                                                     F.sum("gain").alias("gain"))
-                       .select("context", "n", "kinds", passed.alias("state")).where("state or kinds > 1"))
-        kept = fates.where("state").select(F.col("context").alias("key"), "n", "kinds")
-        if kept.isEmpty():
-            return entries, length, int(total), int(distinct)
-        length += 1
-        extended.add(fates.select(F.col("context").alias("key")))
-        left = F.log(kinds / (of + kinds))  # what a state leaves to its suffix
-        moves = stored(rated.join(fates.select("context", "state"), "context").select(
-            "key", "n", "state", F.when(F.col("state"), F.col("longer")).otherwise(F.col("logp")).alias("logp"),
-            F.when(F.col("state"), (F.col("longer") - F.col("logp") - left) / float(np.log(10))).alias("value")))
-        known = moves.select("key", "logp")
-        entries += [kept.select("key", "n", F.log10(kinds / (n + kinds)).alias("value"), F.lit(False).alias("word")),
-                    moves.where("state").select("key", "n", "value", F.lit(False).alias("word"))]
+                       .select("context", F.col("all").alias("n"), F.log(left / whole).alias("left"),
+                               (F.col("gain") + rest >= evidence * kinds).alias("state"),
+                               ((kinds > 1) | (untold > 0)).alias("open")))
+        states, going = fates.agg(F.count_if("state"), F.count_if("open")).first()
+        if states:
+            longest = length
+            ten = F.lit(float(np.log(10)))
+            kept = fates.where("state")
+            entries += [kept.select(F.col("context").alias("key"), "n", (F.col("left") / ten).alias("value"),
+                                    F.lit(False).alias("word")),
+                        rated.join(kept.select("context", "left"), "context").select(
+                            "key", "n", ((F.col("longer") - F.col("logp") - F.col("left")) / ten).alias("value"),
+                            F.lit(False).alias("word"))]
+        if not going or length - longest >= PATIENCE:
+            return entries, longest, int(total), int(distinct), extended
+        if length == 1:
+            held = Filter(int(total))
+        more = fates.where("open").select(F.col("context").alias("key"))
+        extended.add(more)
+        held.add(more.union(rated.select("key")))
+        known = rated.join(fates.select("context", "state"), "context").select(
+            "key", F.when(F.col("state"), F.col("longer")).otherwise(F.col("logp")).alias("logp"))
 
 
 def score(docs: DataFrame, train: DataFrame) -> DataFrame:
@@ -177,7 +255,7 @@ def score(docs: DataFrame, train: DataFrame) -> DataFrame:
     tree). Null and empty texts hold one end token. Repeated rows are scored
     each for itself.
     """
-    tables, longest, total, distinct = learn(train)
+    tables, longest, total, distinct, extended = learn(train)
     entries = tables[0]
     for table in tables[1:]:
         entries = entries.unionByName(table)
@@ -188,7 +266,7 @@ def score(docs: DataFrame, train: DataFrame) -> DataFrame:
     others = entries.where(~frequent).select("key", "value", "word")
     present = Filter(total)
     present.add(entries)
-    shared = docs.sparkSession.sparkContext.broadcast((keys[order], top["value"].to_numpy()[order], present))
+    shared = docs.sparkSession.sparkContext.broadcast((keys[order], top["value"].to_numpy()[order], present, extended))
     results = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     kept = [c for c in docs.columns if c != "text" and c not in results]
     rated_schema = docs.select("text", *kept).withColumns({
@@ -197,7 +275,7 @@ def score(docs: DataFrame, train: DataFrame) -> DataFrame:
         "_rare": F.array().cast("array<long>")}).drop("text").schema
 
     def rate(batches):
-        keys, values, present = shared.value
+        keys, values, present, extended = shared.value
 
         def look_up(asked):
             """Values (0: none), which keys have one, and which others may be among the rare ones."""
@@ -222,6 +300,8 @@ def score(docs: DataFrame, train: DataFrame) -> DataFrame:
                 context = np.zeros(len(at), _U)
                 for k in range(1, longest + 1):
                     keep = s.place[at] >= k
+                    if k > 1:
+                        keep &= extended.may_hold(context)
                     at = at[keep]
                     context = s.longer(context[keep], at, k)
                     value, found, maybe = look_up(context)
