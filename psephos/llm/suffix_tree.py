@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from psephos.llm.repeated_passages import thick, thin
-from psephos.llm.tables import stored
+from psephos.llm.tables import discard, stored
 from psephos.llm.words import Counts, Words, mix, sliced
 
 FREQUENT = 1 << 20  # entries that every task holds: at least this share of all tokens
@@ -41,7 +41,7 @@ class Filter:
     """A bitmap of hashed keys. It has a bounded size and may let other keys pass, but misses none."""
 
     def __init__(self, tokens: int):
-        self.size = 1 << min(max(tokens.bit_length() + 3, 15), FILTER_BITS)
+        self.size = 1 << min(max(tokens.bit_length() + 1, 15), FILTER_BITS)
         self.bits = np.zeros(self.size >> 3, np.uint8)
 
     def add(self, keys: DataFrame) -> None:
@@ -145,12 +145,12 @@ def _context_counts(length: int, shared):
 
     The shared filter holds the shorter contexts that are extended and the next
     words told so far; for the first length, the frequent pairs of words. The
-    count of a context itself has no ``shorter`` key.
+    count of a context itself has no other keys.
     """
 
     def table(key, n, context, shorter, whole):
         return pa.RecordBatch.from_arrays(
-            [pa.array(key.view(np.int64)), pa.array(context.view(np.int64)),
+            [pa.array(key.view(np.int64)), pa.array(context.view(np.int64), mask=whole),
              pa.array(shorter.view(np.int64), mask=whole), pa.array(n.astype(np.int64))],
             names=["key", "context", "shorter", "n"])
 
@@ -211,7 +211,7 @@ def learn(train: DataFrame, evidence: float = 1.0) -> tuple[list[DataFrame], int
         told = counted.where("shorter is not null")
         n, p, kinds, untold = F.col("n"), F.exp("logp"), F.col("kinds"), F.col("all") - F.col("told")
         left, whole = untold + kinds, F.col("all") + kinds  # what goes to the suffix, of what
-        contexts = (counted.where("shorter is null").select("context", F.col("n").alias("all"))
+        contexts = (counted.where("shorter is null").select(F.col("key").alias("context"), F.col("n").alias("all"))
                     .join(told.groupBy("context").agg(F.sum("n").alias("told"), F.count(F.lit(1)).alias("kinds")), "context"))
         # what the other occurrences of the context say of this one; one fewer may leave a next word untold
         others = F.when(n > LEAST, (n - 1 + left * p) / (whole - 1)).otherwise((left + LEAST - 2) * p / (whole - 2))
@@ -219,6 +219,7 @@ def learn(train: DataFrame, evidence: float = 1.0) -> tuple[list[DataFrame], int
             told.join(contexts, "context").join(known.withColumnRenamed("key", "shorter"), "shorter")
             .select("key", "context", "n", "all", "told", "kinds", F.log((n + left * p) / whole).alias("longer"),
                     "logp", (n * (F.log(others) - F.col("logp"))).alias("gain")))
+        discard(counted)
         rest = F.when(untold > 0, untold * F.log((left - 1) / (whole - 1))).otherwise(0.0)
         fates = stored(rated.groupBy("context").agg(*(F.first(c).alias(c) for c in ("all", "told", "kinds")),
                                                     F.sum("gain").alias("gain"))
