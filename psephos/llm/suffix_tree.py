@@ -31,7 +31,8 @@ FREQUENT = 1 << 20  # entries that every task holds: at least this share of all
 FILTER_BITS = 29  # of a filter, at most; a full one lets more rows pass to the joins, which decide
 PART_BITS = 20  # of a filter, for each row that is gathered
 LEAST = 3  # occurrences of a next word that a context tells
-PATIENCE = 2  # lengths without a new state after which the tree is complete
+PROGRESS = 1e-4  # nats for each token of the corpus that the states of a useful length add up to
+PATIENCE = 2  # lengths in a row without such progress after which the tree is complete
 _U = np.uint64
 START, END = _U(0x5851F42D4C957F2D), _U(0x14057B7EF767814F)
 _LONGER, _NEXT = _U(0xD1342543DE82EF95), _U(0xAF251AF3B0F025B5)
@@ -198,7 +199,8 @@ def learn(train: DataFrame, evidence: float = 1.0) -> tuple[list[DataFrame], int
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     entries = [words.select("key", "n", F.log10(F.col("n") + 0.5).alias("value"), F.lit(True).alias("word"))]
     known = words.select("key", F.log((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))).alias("logp"))
-    extended, held, length, longest = Filter(int(total)), Filter(int(total)), 0, 0
+    extended, held = Filter(int(total)), Filter(int(total))
+    length = longest = useful = 0
     held.add_repeated(texts)
     while True:
         length += 1
@@ -223,10 +225,14 @@ def learn(train: DataFrame, evidence: float = 1.0) -> tuple[list[DataFrame], int
         rest = F.when(untold > 0, untold * F.log((left - 1) / (whole - 1))).otherwise(0.0)
         fates = stored(rated.groupBy("context").agg(*(F.first(c).alias(c) for c in ("all", "told", "kinds")),
                                                     F.sum("gain").alias("gain"))
-                       .select("context", F.col("all").alias("n"), F.log(left / whole).alias("left"),
-                               (F.col("gain") + rest >= evidence * kinds).alias("state"),
+                       .withColumn("gain", F.col("gain") + rest)
+                       .select("context", F.col("all").alias("n"), F.log(left / whole).alias("left"), "gain",
+                               (F.col("gain") >= evidence * kinds).alias("state"),
                                ((kinds > 1) | (untold > 0)).alias("open")))
-        states, going = fates.agg(F.count_if("state"), F.count_if("open")).first()
+        states, going, gain = fates.agg(F.count_if("state"), F.count_if("open"),
+                                        F.sum(F.when(F.col("state"), F.col("gain")))).first()
+        if (gain or 0) >= PROGRESS * total:
+            useful = length
         if states:
             longest = length
             ten = F.lit(float(np.log(10)))
@@ -236,7 +242,7 @@ def learn(train: DataFrame, evidence: float = 1.0) -> tuple[list[DataFrame], int
                         rated.join(kept.select("context", "left"), "context").select(
                             "key", "n", ((F.col("longer") - F.col("logp") - F.col("left")) / ten).alias("value"),
                             F.lit(False).alias("word"))]
-        if not going or length - longest >= PATIENCE:
+        if not going or length - useful >= PATIENCE:
             return entries, longest, int(total), int(distinct), extended
         if length == 1:
             held = Filter(int(total))
