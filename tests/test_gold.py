@@ -91,3 +91,15 @@ def test_constituencies_match_the_closest_district_of_their_state(table):
     assert {tuple(r) for r in got.collect()} == {
         ("Kerala", "Idukki", "IDUKKI", 0), ("Kerala", "Kolam", "Kollam", 1), ("Kerala", "Ab", "Aa", 1),
         ("Assam", "Idukki", None, None)}
+
+
+def test_layers_keep_generated_methods_small_enough_to_be_compiled(spark, tmp_path):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(limit)
+    try:
+        for own, used in (("65535", "8000"), ("20000", "20000")):
+            spark.conf.set(limit, own)
+            Layers(spark, str(tmp_path / own))
+            assert spark.conf.get(limit) == used
+    finally:
+        spark.conf.set(limit, before)
