@@ -198,6 +198,7 @@ def learn(train: DataFrame, evidence: float = 1.0) -> tuple[list[DataFrame], int
     words = stored(texts.mapInArrow(_word_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     entries = [words.select("key", "n", F.log10(F.col("n") + 0.5).alias("value"), F.lit(True).alias("word"))]
+    past = []  # tables that the present length reads for the last time
     known = words.select("key", F.log((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))).alias("logp"))
     extended, held = Filter(int(total)), Filter(int(total))
     length = longest = useful = 0
@@ -221,7 +222,9 @@ def learn(train: DataFrame, evidence: float = 1.0) -> tuple[list[DataFrame], int
             told.join(contexts, "context").join(known.withColumnRenamed("key", "shorter"), "shorter")
             .select("key", "context", "n", "all", "told", "kinds", F.log((n + left * p) / whole).alias("longer"),
                     "logp", (n * (F.log(others) - F.col("logp"))).alias("gain")))
-        discard(counted)
+        for table in [counted, *past]:
+            discard(table)
+        spark.sparkContext._jvm.System.gc()  # Spark removes shuffled data only once its objects are collected
         rest = F.when(untold > 0, untold * F.log((left - 1) / (whole - 1))).otherwise(0.0)
         fates = stored(rated.groupBy("context").agg(*(F.first(c).alias(c) for c in ("all", "told", "kinds")),
                                                     F.sum("gain").alias("gain"))
@@ -237,12 +240,15 @@ def learn(train: DataFrame, evidence: float = 1.0) -> tuple[list[DataFrame], int
             longest = length
             ten = F.lit(float(np.log(10)))
             kept = fates.where("state")
-            entries += [kept.select(F.col("context").alias("key"), "n", (F.col("left") / ten).alias("value"),
-                                    F.lit(False).alias("word")),
-                        rated.join(kept.select("context", "left"), "context").select(
-                            "key", "n", ((F.col("longer") - F.col("logp") - F.col("left")) / ten).alias("value"),
-                            F.lit(False).alias("word"))]
+            contexts = kept.select(F.col("context").alias("key"), "n", (F.col("left") / ten).alias("value"))
+            moves = rated.join(kept.select("context", "left"), "context").select(
+                "key", "n", ((F.col("longer") - F.col("logp") - F.col("left")) / ten).alias("value"))
+            # stored, as scoring reads all entries more than once
+            entries.append(stored(contexts.unionByName(moves).withColumn("word", F.lit(False))))
+        past = [rated, fates]
         if not going or length - useful >= PATIENCE:
+            for table in past:
+                discard(table)
             return entries, longest, int(total), int(distinct), extended
         if length == 1:
             held = Filter(int(total))

@@ -144,6 +144,16 @@ def test_contexts_grow_as_long_as_they_tell_more(spark, monkeypatch):
     assert joined == pytest.approx(right)
 
 
+def test_entries_of_the_tree_are_stored_once(spark):
+    train = spark.createDataFrame([("the tale of the old barn and the tale of the mill",)] * 12, "text string")
+    tables = suffix_tree.learn(train)[0]
+    assert len(tables) > 1
+    for table in tables:  # scoring reads them three times, so none may repeat joins
+        assert "Join" not in table._jdf.queryExecution().toString()
+    keys = [r["key"] for table in tables for r in table.collect()]
+    assert len(keys) == len(set(keys))
+
+
 def test_quality_is_learnt_and_interactions_equal_all_pairs(spark):
     good = [(i, sentence(i, 60), i % 2, 1) for i in range(0, 400, 2)]
     # made-up junk for the test
