@@ -1,6 +1,7 @@
 """Raw files of differing layouts into bronze, and deliveries that refresh the years they touch."""
 
 import io
+import tracemalloc
 import zipfile
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from psephos.operators import curate, features
 from psephos.plans import raw_files, refresh
 from psephos.plans.layers import Layers
-from psephos.sources import bronze, open_data
+from psephos.sources import bronze, files, open_data
 from psephos.sources.files import OPEN_DATA_PATTERNS, pattern_scan
 
 SHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -95,3 +96,18 @@ def test_open_data_exports_of_any_layout_beside_api_records(spark, tmp_path):
         ("files/datagov_turnout.csv", 2, [("State", "Kerala"), ("State.1", None), ("Unnamed: 3", None), ("Unnamed: 4", "7"),
                                           ("Voter\nTurnout", None)]),
         ("r", 0, [("a", "b")])]
+
+
+def test_a_csv_file_is_decoded_in_parts():
+    # made-up lines; a value of two lines, and an encoding that shows only at the end
+    text = 'name,votes\r\n"Asha\nDevi",5\r\n' + "Ravi,7\r\n" * 400_000
+    for content, last in ((("\ufeff" + text + "Zoë,1").encode(), "Zoë"), ((text + "Zoë,1").encode("latin-1"), "Zoë")):
+        tracemalloc.start()
+        count = 0
+        for count, row in enumerate(files.csv_rows(content), start=1):
+            if count < 3:
+                assert row == [["name", "votes"], ["Asha\nDevi", "5"]][count - 1]
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert (count, row[0]) == (400_003, last)
+        assert peak < len(content)
