@@ -23,6 +23,21 @@ def test_strip_unicode_white_space(spark):
     assert one(spark, text.strip_ws, values) == [v.strip() for v in values]
 
 
+def test_white_space_is_what_regular_expressions_call_so(spark):
+    chars = [chr(i) for i in range(0x10000) if not 0xd800 <= i < 0xe000]
+    df = spark.createDataFrame([(c,) for c in chars], "c string").withColumn("x", F.concat("c", F.lit("a"), "c", F.lit("b"), "c"))
+    wrong = df.where(text.strip_ws("x") != F.regexp_replace("x", r"(?U)^\s+|\s+$", ""))
+    assert wrong.collect() == []
+    assert df.where(text.strip_ws("x") == F.concat(F.lit("a"), "c", F.lit("b"))).count() == 25
+
+
+def test_plain_numbers_and_names_read_like_all_others(spark):
+    values = ["12", "12\n", "12\u2028", " 12", "+12", "-12.7", "12.7", "12.", "9" * 30, "１２", "12d", "", None]
+    assert one(spark, numbers.decimal_int, values) == [12, 12, 12, 12, 12, -12, 12, None, None, None, None, None, None]
+    assert one(spark, numbers.decimal_double, values) == [12, 12, 12, 12, 12, -12.7, 12.7, None, 1e30, None, None, None, None]
+    assert one(spark, text.title_case, ["asha RAO", "asha\nrao", "", " a  b"]) == ["Asha Rao", "Asha\nRao", "", " A  B"]
+
+
 def test_result_names(spark):
     assert one(spark, text.clean_result_name, ["uttar_pradesh", None]) == ["Uttar Pradesh", None]
     assert one(spark, lambda c: text.clean_result_name(c, underscores=False),
