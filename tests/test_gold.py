@@ -1,6 +1,7 @@
 """Gold tables, enrichment joins and district matching on small tables with worked-out results."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from psephos.operators import curate, features
 from psephos.plans.layers import Layers
@@ -93,6 +94,20 @@ def test_constituencies_match_the_closest_district_of_their_state(table):
         ("Assam", "Idukki", None, None)}
 
 
+def test_districts_are_compared_in_blocks_of_names(spark, monkeypatch):
+    monkeypatch.setattr(features, "BLOCK_PLACES", 2)
+    monkeypatch.setattr(features, "BLOCK_DISTRICTS", 3)
+    places = ["", "a", "Kolam", "KOLLAM", "Ernakulam", "\U0001f33f Vadakara", "Thiruvananthapuram" * 5]
+    names = ["Kollam", "kollam", "Kolar", "Ernakullam", "Vadakara", "b", "Wayanad", "Thiruvananthapura" * 5]
+    results = spark.createDataFrame([("Kerala", p) for p in places], "state_name string, constituency_name string")
+    census = spark.createDataFrame([("Kerala", n) for n in names], "state_name string, district_name string")
+    distance = F.levenshtein(F.lower("constituency_name"), F.lower("district_name"))
+    closest = results.join(census, "state_name").groupBy("state_name", "constituency_name").agg(
+        F.min(F.struct(distance.alias("distance"), "district_name")).alias("best"))
+    expected = closest.select("state_name", "constituency_name", "best.district_name", "best.distance")
+    assert set(features.match_districts(results, census).collect()) == set(expected.collect())
+
+
 def test_layers_keep_generated_methods_small_enough_to_be_compiled(spark, tmp_path):
     limit = "spark.sql.codegen.hugeMethodLimit"
     before = spark.conf.get(limit)
